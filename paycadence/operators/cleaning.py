@@ -89,8 +89,8 @@ def clean_payments_full(raw: DataFrame) -> DataFrame:
         F.coalesce(due_amt, F.lit(0.0)).alias("amount_due"),
         F.coalesce(paid_amt, F.lit(0.0)).alias("amount_paid"),
         d.alias("days_vs_due"),
-        F.coalesce(F.greatest(d, F.lit(0.0)), F.lit(0.0)).alias("days_late"),
-        F.coalesce(F.greatest(-d, F.lit(0.0)), F.lit(0.0)).alias("days_early"),
+        F.when(d > 0, d).otherwise(F.lit(0.0)).alias("days_late"),
+        F.when(d < 0, -d).otherwise(F.lit(0.0)).alias("days_early"),
         F.coalesce(paid_amt - due_amt, F.lit(0.0)).alias("amount_gap"),
         timing.alias("timing_status"),
         amount_status.alias("amount_status"),
