@@ -93,8 +93,9 @@ def assign_contact_slot(spark: SparkSession, base_dir: str, as_of: date = P.DEFA
     return G.assign_contact_slot(Layers(spark, base_dir).indicators_full, as_of)
 
 
-def latest_invoice_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).current_invoices
+def latest_invoice_versions(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Current invoices, upserted from the change feed read in batches."""
+    return latest_invoice_versions_upsert(spark, base_dir, work_dir)
 
 
 def invoices_without_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -337,3 +338,181 @@ def lineage_counts(spark: SparkSession, base_dir: str, work_dir: str | None = No
 def invoice_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
     L = Layers(spark, base_dir)
     return PO.invoice_payment_status(L.current_invoices, L.postings_once)
+
+
+# --- incremental tables ------------------------------------------------------------
+
+def latest_invoice_versions_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+    """Current invoices maintained by upserting the change feed in batches."""
+    from paycadence.plans.incremental import apply_invoice_batches, split_batches
+    from paycadence.session import run_dir
+
+    feed = Layers(spark, base_dir).raw_invoices
+    path = work_dir or run_dir(spark, "current_invoices")
+    return apply_invoice_batches(spark, path, split_batches(feed, n_batches, "invoices"))
+
+
+def incremental_behavior_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+    """Behavior kept current by merging payment batches; equals the full recomputation."""
+    from paycadence.plans.incremental import apply_payment_batches, split_batches
+    from paycadence.session import run_dir
+
+    raw = Layers(spark, base_dir).raw_payments
+    path = work_dir or run_dir(spark, "behavior_incremental")
+    out = apply_payment_batches(spark, path, split_batches(raw, n_batches, "payments"))
+    return out.select(
+        "customer_id", "n_rows", "n_valid", "n_late", "late_pct", "avg_days_late", "max_days_late", "total_due",
+        "total_paid", "payment_profile", "risk_level",
+    )
+
+
+def export_contact_batches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    from paycadence.plans.export import export_contact_batches as export
+    from paycadence.session import run_dir
+
+    return export(Layers(spark, base_dir).recommendations_full, out_dir or run_dir(spark, "contact_batches"))
+
+
+def append_aligned_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reminder candidates plus, for manual review, current invoices that name no customer.
+
+    Those invoices lack every indicator column, which the aligned append
+    fills with nulls; their extra feed columns are dropped.
+    """
+    from paycadence.operators.frames import append_aligned
+
+    L = Layers(spark, base_dir)
+    orphans = L.current_invoices.where(F.col("customer_id").isNull()).withColumn(
+        "eligibility_status", F.lit("unregistered")
+    ).withColumn("is_eligible", F.lit(0))
+    return append_aligned(L.reminders, orphans)
+
+
+def weighted_risk_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    from paycadence.operators.scoring import weighted_risk_score as score
+
+    L = Layers(spark, base_dir)
+    return score(L.payments_full, L.current_invoices)
+
+
+# --- models --------------------------------------------------------------------------
+
+def _save_model(spark: SparkSession, trained, path: str, extra: dict | None = None) -> None:
+    trained.model.write().overwrite().save(f"{path}/model")
+    spark.createDataFrame([(f,) for f in trained.features], "feature string").coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/features"
+    )
+    metrics = {"holdout_auc": trained.holdout_auc, **(extra or {})}
+    spark.createDataFrame([(k, v) for k, v in metrics.items()], "metric string, value double").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{path}/metrics")
+
+
+def default_risk_model(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Scores of past default for registered payers; the model, features and hold-out AUC are saved."""
+    from paycadence.operators.models import default_risk_model as fit
+    from paycadence.session import run_dir
+
+    L = Layers(spark, base_dir)
+    scored, trained = fit(L.indicators_full, L.customers_full)
+    _save_model(spark, trained, work_dir or run_dir(spark, "default_risk_model"))
+    return scored
+
+
+def late_payment_model(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Probability of paying later instalments late; hold-out AUC saved next to the rule's."""
+    from paycadence.operators.models import late_payment_model as fit
+    from paycadence.session import run_dir
+
+    L = Layers(spark, base_dir)
+    scored, trained, rule_auc = fit(L.payments_full, L.customers_full)
+    _save_model(spark, trained, work_dir or run_dir(spark, "late_payment_model"), {"rule_late_pct_auc": rule_auc})
+    return scored
+
+
+# --- streams --------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, base_dir: str, name: str, work_dir: str | None, source):
+    from paycadence.streaming.postings import StreamRun, StreamSource
+
+    return (source or StreamSource.table(base_dir)), StreamRun.open(spark, name, work_dir)
+
+
+def stream_dedupe_postings(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_dedupe_postings", work_dir, source)
+    return S.dedupe_postings(spark, src, run)
+
+
+def stream_invoice_paid_totals(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_invoice_paid_totals", work_dir, source)
+    return S.invoice_paid_totals(spark, src, run)
+
+
+def stream_customer_last_payment(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_customer_last_payment", work_dir, source)
+    return S.customer_last_payment(spark, src, run)
+
+
+def stream_daily_collections(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_daily_collections", work_dir, source)
+    return S.daily_collections(spark, src, run)
+
+
+def stream_hourly_collections(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_hourly_collections", work_dir, source)
+    return S.hourly_collections(spark, src, run)
+
+
+def stream_watermark_windows(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_watermark_windows", work_dir, source)
+    return S.watermark_windows(spark, src, run)
+
+
+def stream_late_postings(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_late_postings", work_dir, source)
+    return S.late_postings(spark, src, run)
+
+
+def stream_unmatched_postings(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_unmatched_postings", work_dir, source)
+    return S.unmatched_postings(spark, src, run, Layers(spark, base_dir).raw_invoices)
+
+
+def stream_settled_invoices(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_settled_invoices", work_dir, source)
+    return S.settled_invoices(spark, src, run, Layers(spark, base_dir).current_invoices)
+
+
+def stream_double_payments(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_double_payments", work_dir, source)
+    return S.double_payments(spark, src, run)
+
+
+def stream_suppress_paid_reminders(spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None) -> DataFrame:
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_suppress_paid_reminders", work_dir, source)
+    ready = Layers(spark, base_dir).recommendations_full.where(F.col("automation_status") == "ready").select(
+        "customer_id", "invoice_id", "amount", "final_priority", "final_channel"
+    )
+    return S.suppress_paid_reminders(spark, src, run, ready)
