@@ -66,12 +66,20 @@ def _auc(scored: DataFrame, score: str, label: str) -> float | None:
     return float(ev.evaluate(scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))))
 
 
-def fit_score(rows: DataFrame, features: list[str], label: str) -> tuple[DataFrame, TrainedModel]:
-    """Train on labelled rows outside the hold-out and score every row."""
+def fit_score(rows: DataFrame, features: list[str], label: str, table: str | None = None) -> tuple[DataFrame, TrainedModel]:
+    """Train on labelled rows outside the hold-out and score every row.
+
+    With ``table`` the feature rows are written there first, so the passes
+    of imputation, scaling and the solver read that table instead of
+    re-running the plan that built the rows.
+    """
     data = rows.select(
         "customer_id", *[F.col(c).cast("double").alias(c) for c in features],
         F.col(label).cast("double").alias(label), holdout_flag().alias("in_holdout"),
     )
+    if table is not None:
+        data.write.mode("overwrite").parquet(table)
+        data = rows.sparkSession.read.parquet(table)
     train = data.where(~F.col("in_holdout") & F.col(label).isNotNull())
     model = _pipeline(features, label).fit(train)
     scored = model.transform(data).withColumn("score", vector_to_array("probability")[1])
@@ -90,9 +98,11 @@ def default_risk_rows(indicators_full: DataFrame, customers_full: DataFrame) ->
     return ind.join(reg, "customer_id")
 
 
-def default_risk_model(indicators_full: DataFrame, customers_full: DataFrame) -> tuple[DataFrame, TrainedModel]:
+def default_risk_model(
+    indicators_full: DataFrame, customers_full: DataFrame, table: str | None = None
+) -> tuple[DataFrame, TrainedModel]:
     rows = default_risk_rows(indicators_full, customers_full)
-    scored, trained = fit_score(rows, REGISTRY_FEATURES + BEHAVIOR_FEATURES, "past_default")
+    scored, trained = fit_score(rows, REGISTRY_FEATURES + BEHAVIOR_FEATURES, "past_default", table)
     return scored.select("customer_id", "score", "in_holdout"), trained
 
 
@@ -120,9 +130,9 @@ def late_payment_rows(payments_full: DataFrame, customers_full: DataFrame, cutof
     )
 
 
-def late_payment_model(payments_full: DataFrame, customers_full: DataFrame, cutoff: float = -365.0):
+def late_payment_model(payments_full: DataFrame, customers_full: DataFrame, cutoff: float = -365.0, table: str | None = None):
     rows = late_payment_rows(payments_full, customers_full, cutoff)
-    scored, trained = fit_score(rows, BEHAVIOR_FEATURES + REGISTRY_FEATURES, "label")
+    scored, trained = fit_score(rows, BEHAVIOR_FEATURES + REGISTRY_FEATURES, "label", table)
     hold = scored.where(F.col("in_holdout"))
     rule_auc = _auc(hold.withColumn("_rule", F.col("late_pct")), "_rule", "label")
     out = scored.select("customer_id", F.col("score").alias("p_late"), (F.col("label") == 1).alias("label"), "in_holdout")

@@ -11,6 +11,7 @@ the first layer that is not yet published and ends with the same tables.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -27,7 +28,7 @@ from paycadence.operators import quality as Q
 from paycadence.operators import reminders as R
 from paycadence.plans.layers import Layers
 from paycadence.session import run_dir
-from paycadence.sources.sinks import PublishError, exists, publish, with_lineage, write_table
+from paycadence.sources.sinks import PublishError, exists, publish, read_text, with_lineage, write_table, write_text
 from paycadence.sources.tables import SCHEMAS, MissingSourceError, read_source, table_path
 
 LAYER_ORDER = [
@@ -103,13 +104,13 @@ def open_run(
     if work_dir is None:
         fp = source_fingerprint(spark, base_dir, ["instalment_payments", "applicants", "open_invoices"])
         work_dir = run_dir(spark, f"refresh-{fp}")
-    record = f"{work_dir}/_run"
-    if exists(spark, record):
-        row = spark.read.parquet(record).first()
-        return Run(spark, base_dir, work_dir, row["as_of"], row["processed_at"])
+    record = f"{work_dir}/_run.json"
+    text = read_text(spark, record)
+    if text is not None:
+        saved = json.loads(text)
+        return Run(spark, base_dir, work_dir, date.fromisoformat(saved["as_of"]), datetime.fromisoformat(saved["processed_at"]))
     at = processed_at or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    rec = spark.createDataFrame([(as_of, at)], "as_of date, processed_at timestamp")
-    publish(spark, rec.coalesce(1), record)
+    write_text(spark, record, json.dumps({"as_of": as_of.isoformat(), "processed_at": at.isoformat()}))
     return Run(spark, base_dir, work_dir, as_of, at)
 
 

@@ -414,8 +414,9 @@ def default_risk_model(spark: SparkSession, base_dir: str, work_dir: str | None
     from paycadence.session import run_dir
 
     L = Layers(spark, base_dir)
-    scored, trained = fit(L.indicators_full, L.customers_full)
-    _save_model(spark, trained, work_dir or run_dir(spark, "default_risk_model"))
+    path = work_dir or run_dir(spark, "default_risk_model")
+    scored, trained = fit(L.indicators_full, L.customers_full, table=f"{path}/rows")
+    _save_model(spark, trained, path)
     return scored
 
 
@@ -425,8 +426,9 @@ def late_payment_model(spark: SparkSession, base_dir: str, work_dir: str | None
     from paycadence.session import run_dir
 
     L = Layers(spark, base_dir)
-    scored, trained, rule_auc = fit(L.payments_full, L.customers_full)
-    _save_model(spark, trained, work_dir or run_dir(spark, "late_payment_model"), {"rule_late_pct_auc": rule_auc})
+    path = work_dir or run_dir(spark, "late_payment_model")
+    scored, trained, rule_auc = fit(L.payments_full, L.customers_full, table=f"{path}/rows")
+    _save_model(spark, trained, path, {"rule_late_pct_auc": rule_auc})
     return scored
 
 

@@ -129,6 +129,17 @@ def appended(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     return _sink_rows(spark, sink, schema).select(*schema.fieldNames())
 
 
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write the static side of a stream-static join once and read it back.
+
+    A stream-static join re-evaluates its static side in every micro-batch;
+    reading a written table instead costs one scan per batch and keeps the
+    plan of each batch short.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 @dataclass
 class StreamRun:
     """Where one streaming job keeps its sink and checkpoint."""
@@ -323,7 +334,9 @@ def unmatched_postings(
 ) -> DataFrame:
     """Suspense queue: postings with no invoice id, or one no invoice version carries."""
     once = _once(spark, source, run)
-    known = invoices.select("invoice_id").where(F.col("invoice_id").isNotNull()).distinct()
+    known = materialize(
+        spark, invoices.select("invoice_id").where(F.col("invoice_id").isNotNull()).distinct(), run.sink("known_invoices")
+    )
     no_id = once.where(F.col("invoice_id").isNull()).withColumn("reason", F.lit("no_invoice_id"))
     unknown = once.where(F.col("invoice_id").isNotNull()).join(known, "invoice_id", "left_anti").withColumn(
         "reason", F.lit("unknown_invoice")
@@ -408,8 +421,12 @@ def settled_invoices(spark: SparkSession, source: StreamSource, run: StreamRun,
     invoice row is re-emitted whenever its postings change; only rows that
     have reached the amount count as settled.
     """
-    inv = current_invoices.where(F.col("amount").isNotNull() & (F.col("amount") > 0)).select(
-        "invoice_id", "customer_id", F.col("amount").alias("inv_amount")
+    inv = materialize(
+        spark,
+        current_invoices.where(F.col("amount").isNotNull() & (F.col("amount") > 0)).select(
+            "invoice_id", "customer_id", F.col("amount").alias("inv_amount")
+        ),
+        run.sink("open_invoices"),
     )
     stream = _once(spark, source, run).where(F.col("invoice_id").isNotNull()).select(
         "invoice_id", "posting_id", "amount", F.unix_micros("paid_at").alias("paid_us")
@@ -493,6 +510,7 @@ def suppress_paid_reminders(spark: SparkSession, source: StreamSource, run: Stre
     store aggregation); the queue is the ready rows whose paid total is below
     the amount.
     """
+    ready = materialize(spark, ready, run.sink("ready_queue"))
     invoices = ready.select("invoice_id").distinct()
     once = _once(spark, source, run).join(invoices, "invoice_id", "left_semi")
     paid = once.groupBy("invoice_id").agg(F.sum(money("amount")).alias("_paid")).select(
