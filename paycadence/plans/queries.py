@@ -95,7 +95,7 @@ def assign_contact_slot(spark: SparkSession, base_dir: str, as_of: date = P.DEFA
 
 def latest_invoice_versions(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Current invoices, upserted from the change feed read in batches."""
-    return latest_invoice_versions_upsert(spark, base_dir, work_dir)
+    return _upsert_current_invoices(spark, base_dir, work_dir)
 
 
 def invoices_without_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,7 +342,7 @@ def invoice_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- incremental tables ------------------------------------------------------------
 
-def latest_invoice_versions_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+def _upsert_current_invoices(spark: SparkSession, base_dir: str, work_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """Current invoices maintained by upserting the change feed in batches."""
     from paycadence.plans.incremental import apply_invoice_batches, split_batches
     from paycadence.session import run_dir
