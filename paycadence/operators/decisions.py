@@ -136,7 +136,11 @@ def decide(reminders_full: DataFrame, history: str = "minimal", policy: P.Decisi
     chosen = choose_invoice(reminders_full)
     if history == "full":
         chosen = chosen.withColumn("n_unpaid", F.col("n_rows") - F.col("n_valid")).withColumn(
-            "open_amount", F.greatest(F.col("total_due") - F.col("total_paid"), F.lit(0.0))
+            "open_amount",
+            F.when(
+                F.col("total_due").isNotNull() & F.col("total_paid").isNotNull(),
+                F.greatest(F.col("total_due") - F.col("total_paid"), F.lit(0.0)),
+            ),
         )
     hist = conform_columns(chosen, HISTORY_PRESETS[history], HISTORY_TYPES)
     flags = booleans(hist, ["is_registered", "is_eligible", "is_prioritized"])
