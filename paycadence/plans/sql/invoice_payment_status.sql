@@ -1,9 +1,4 @@
-WITH {{invoices}},
-once AS (
-  SELECT posting_id, invoice_id, amount FROM (
-    SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY received_at) AS rn FROM payment_postings
-  ) WHERE rn = 1
-),
+WITH {{invoices}}, {{postings_once}},
 paid AS (
   SELECT invoice_id, COUNT(*) AS n_postings, SUM(CAST(amount AS DECIMAL(38, 6))) AS paid
   FROM once WHERE invoice_id IS NOT NULL GROUP BY invoice_id
