@@ -171,6 +171,17 @@ def validate_indicators(indicators: DataFrame, behavior: DataFrame) -> DataFrame
     return report.unionByName(diff)
 
 
+def join_coverage(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """How many left rows find a right row on key: total, matched, unmatched and the matched share."""
+    keys = right.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_m", F.lit(1))
+    j = left.select(key).join(keys, key, "left")
+    return j.agg(
+        F.count(F.lit(1)).alias("n_total"),
+        count_if(F.col("_m") == 1).alias("n_matched"),
+        count_if(F.col("_m").isNull()).alias("n_unmatched"),
+    ).withColumn("matched_pct", F.try_divide(F.col("n_matched") * F.lit(100.0), F.col("n_total").cast("double")))
+
+
 def batch_stamp(df: DataFrame, column: str = "processed_at") -> DataFrame:
     """Smallest and largest processing stamp and how many distinct stamps a table holds."""
     return df.agg(

@@ -241,6 +241,18 @@ def lookup_customer(recommendations: DataFrame, indicators: DataFrame, customer_
     )
 
 
+def value_counts(df: DataFrame, columns: Sequence[str], top: int | None = None) -> DataFrame:
+    """Rows per value of each column, largest first, null as its own value; top-k per column if asked.
+
+    All columns are counted in one aggregation over (column, value) pairs;
+    the per-column ranking runs over the counted values only.
+    """
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])))
+    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.withColumn("rank", _rank([F.desc("n"), F.col("value").asc_nulls_last()], ["column"]))
+    return ranked.where(F.col("rank") <= top) if top else ranked
+
+
 def label_value_counts(columns: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Rows per label value of every named label column, ranked within the column.
 

@@ -328,9 +328,12 @@ def validate_posting_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lineage_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    run = pipeline.open_run(spark, base_dir, work_dir)
-    pipeline.run_layers(run, upto="clean_customers")
-    return Q.lineage_counts({"clean_customers": run.read("silver_customers"), "clean_payments": run.read("silver_payments")})
+    from paycadence.session import run_dir
+
+    work = work_dir or run_dir(spark, "lineage")
+    customers = pipeline.publish_layer(spark, base_dir, "clean_customers", work)
+    payments = pipeline.publish_layer(spark, base_dir, "clean_payments", work)
+    return Q.lineage_counts({"clean_customers": customers, "clean_payments": payments})
 
 
 # --- postings (batch) -------------------------------------------------------------

@@ -177,3 +177,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_lookup_pushes_the_customer_filter_to_the_scan(spark, sf001):
     plan = _plan(QQ.lookup_customer(spark, sf001, 470001))
     assert "PushedFilters: [IsNotNull(SK_ID_CURR), EqualTo(SK_ID_CURR,470001)]" in plan or "EqualTo(SK_ID_CURR,470001)" in plan
+
+
+def test_value_counts_ranks_within_each_column(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", None), ("b", None), (None, None)], "c1 string, c2 string")
+    got = {(r.column, r.value): (r.n, r.rank) for r in M.value_counts(df, ["c1", "c2"], top=2).collect()}
+    assert got == {("c1", "a"): (2, 1), ("c1", "b"): (1, 2), ("c2", None): (3, 1), ("c2", "x"): (1, 2)}
+
+
+def test_join_coverage_counts_matches(spark):
+    left = spark.createDataFrame([(1,), (2,), (3,), (None,)], "k bigint")
+    right = spark.createDataFrame([(1,), (1,), (3,)], "k bigint")
+    r = Q.join_coverage(left, right, "k").first()
+    assert (r.n_total, r.n_matched, r.n_unmatched, r.matched_pct) == (4, 2, 2, 50.0)
