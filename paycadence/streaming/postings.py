@@ -278,25 +278,59 @@ def daily_collections(spark: SparkSession, source: StreamSource, run: StreamRun)
     return latest_by_key(spark, run.sink(), schema, ["pay_date", "method"])
 
 
-def hourly_collections(spark: SparkSession, source: StreamSource, run: StreamRun) -> DataFrame:
-    """Hourly volume of postings that arrived within two hours of payment, per UTC hour of payment."""
+HOURLY = ddl("window_start timestamp, n_postings bigint, amount double, n_invoices bigint, last_received_at timestamp")
+
+
+def hourly_collections(spark: SparkSession, source: StreamSource, run: StreamRun, max_lag_hours: int = 2) -> DataFrame:
+    """Hourly volume of postings that arrived within max_lag_hours of payment, per UTC hour of payment.
+
+    The state keeps one row per hour window; every batch upserts the windows
+    it changed. A posting counts only if it arrives at most max_lag_hours
+    after payment, so once the feed's arrival clock (the latest received_at
+    consumed) passes a window's end by max_lag_hours, no later posting can
+    reach it: such windows are appended once to the ``emitted`` sink. The
+    window table is small (one row per hour), so the check reads it whole.
+    Returns the current table of all windows.
+    """
     once = _once(spark, source, run)
     out = (
-        once.where(PO.lag_micros() <= F.lit(2 * PO.HOUR_MICROS))
+        once.where(PO.lag_micros() <= F.lit(max_lag_hours * PO.HOUR_MICROS))
         .groupBy(F.window("paid_at", "1 hour").start.alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("n_postings"),
             F.sum(money("amount")).alias("_amount"),
             F.collect_set("invoice_id").alias("_invoices"),
+            F.max("received_at").alias("last_received_at"),
         )
         .select(
             "window_start", "n_postings", F.round("_amount", 2).cast("double").alias("amount"),
-            F.size("_invoices").cast("bigint").alias("n_invoices"),
+            F.size("_invoices").cast("bigint").alias("n_invoices"), "last_received_at",
         )
     )
-    _run(out, run.sink(), run.checkpoint(), "update")
-    schema = ddl("window_start timestamp, n_postings bigint, amount double, n_invoices bigint")
-    return latest_by_key(spark, run.sink(), schema, ["window_start"])
+    sink, emitted = run.sink(), run.sink("emitted")
+    close_after_us = (1 + max_lag_hours) * PO.HOUR_MICROS
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        current = latest_by_key(spark, sink, HOURLY, ["window_start"])
+        clock = current.agg(F.max(F.unix_micros("last_received_at"))).first()[0]
+        if clock is None:
+            return
+        closed = current.where(F.unix_micros("window_start") + F.lit(close_after_us) < F.lit(clock))
+        if exists(spark, emitted):
+            before = spark.read.schema(T.StructType(HOURLY.fields + [T.StructField("batch_id", T.LongType())])).parquet(
+                emitted
+            ).where(F.col("batch_id") < batch_id)
+            closed = closed.join(before.select("window_start"), "window_start", "left_anti")
+        closed.write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")
+
+    _run(out, sink, run.checkpoint(), "update", writer=process)
+    return latest_by_key(spark, sink, HOURLY, ["window_start"]).drop("last_received_at")
+
+
+def emitted_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Hourly windows emitted once final, each with the batch that emitted it."""
+    return _sink_rows(spark, run.sink("emitted"), HOURLY).drop("last_received_at")
 
 
 def watermark_windows(spark: SparkSession, source: StreamSource, run: StreamRun, delay: str = "2 hours") -> DataFrame:

@@ -128,3 +128,14 @@ def test_double_payments_on_built_rows(spark, scratch, tmp_path_factory):
     assert got == [(1, 2, 240), (1, 3, 600), (2, 3, 360), (6, 7, 0)]
     batch = sorted((r.first_posting_id, r.second_posting_id, r.gap_seconds) for r in PO.double_payments(PO.dedupe_postings(df)).collect())
     assert batch == got
+
+
+def test_hourly_windows_are_emitted_once_and_final(spark, feed, scratch):
+    base, L, source = feed
+    run = S.StreamRun(spark, scratch)
+    final = S.hourly_collections(spark, source, run)
+    emitted = S.emitted_windows(spark, run)
+    assert emitted.count() == emitted.select("window_start").distinct().count() > 0
+    cols = ["window_start", "n_postings", "amount", "n_invoices"]
+    joined = emitted.select(*cols).join(final.select(*cols), cols, "left_anti")
+    assert joined.count() == 0
