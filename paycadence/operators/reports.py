@@ -35,24 +35,86 @@ def _long_form(df: DataFrame, dims: Sequence[str], with_all: bool = True, keep:
     return df.select(*keep, F.inline(F.array(*items)))
 
 
+def exact_percentiles(
+    df: DataFrame, group: Sequence[str], value: str, qs: Sequence[float], weight: str | None = None, buckets: int = 64
+) -> DataFrame:
+    """Exact percentiles with linear interpolation at position (n - 1) * q, one row per group and q.
+
+    Values are first counted per (group, value), so a value repeated on many
+    rows is one row. Each group is cut into ``buckets`` value ranges at its
+    approximate quantiles; running counts are taken per bucket (a few rows
+    per group) and inside each bucket (many small sorts), so no task holds
+    a whole group. The two order statistics around each position are then
+    picked from the counted values and interpolated.
+    """
+    g = list(group)
+    w = F.col(weight) if weight else F.lit(1)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.sum(w).cast("bigint").alias("_c"))
+    edges = [i / buckets for i in range(1, buckets)]
+    bounds = df.where(F.col(value).isNotNull()).groupBy(*g).agg(
+        F.percentile_approx(value, edges, 10 * buckets).alias("_b")
+    )
+    cb = counts.join(bounds, g).withColumn(
+        "_bucket", F.size(F.filter(F.col("_b"), lambda b: b < F.col(value)))
+    ).drop("_b")
+    per_bucket = cb.groupBy(*g, "_bucket").agg(F.sum("_c").alias("_bc"))
+    w_off = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    w_n = Window.partitionBy(*g)
+    offsets = per_bucket.select(
+        *g, "_bucket", F.coalesce(F.sum("_bc").over(w_off), F.lit(0)).alias("_off"), F.sum("_bc").over(w_n).alias("_n")
+    )
+    w_in = Window.partitionBy(*g, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        cb.withColumn("_cum", F.sum("_c").over(w_in))
+        .join(offsets, [*g, "_bucket"])
+        .select(*g, value, (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_start"), (F.col("_off") + F.col("_cum")).alias("_end"), "_n")
+    )
+    targets = ranked.select(*g, "_n").distinct().select(
+        *g, F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"), "_n"
+    ).withColumn("_pos", (F.col("_n") - 1).cast("double") * F.col("q"))
+    targets = targets.withColumn("_lo", F.floor("_pos").cast("bigint")).withColumn("_hi", F.ceil("_pos").cast("bigint"))
+    hits = ranked.drop("_n").join(targets, g).where(
+        ((F.col("_lo") >= F.col("_start")) & (F.col("_lo") < F.col("_end")))
+        | ((F.col("_hi") >= F.col("_start")) & (F.col("_hi") < F.col("_end")))
+    )
+    picked = hits.groupBy(*g, "q", "_pos", "_lo", "_hi", "_n").agg(
+        F.max(F.when((F.col("_lo") >= F.col("_start")) & (F.col("_lo") < F.col("_end")), F.col(value))).alias("_vlo"),
+        F.max(F.when((F.col("_hi") >= F.col("_start")) & (F.col("_hi") < F.col("_end")), F.col(value))).alias("_vhi"),
+    )
+    interp = F.when(F.col("_hi") == F.col("_lo"), F.col("_vlo")).otherwise(
+        (F.col("_hi").cast("double") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo").cast("double")) * F.col("_vhi")
+    )
+    return picked.select(*g, "q", interp.cast("double").alias("value"), F.col("_n").alias("n"))
+
+
+def _wide(pcts: DataFrame, group: Sequence[str], names: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """One column per percentile from exact_percentiles rows."""
+    return pcts.groupBy(*group).agg(
+        *[F.max(F.when(F.col("q") == F.lit(float(q)), F.col("value"))).alias(n) for q, n in zip(qs, names)]
+    )
+
+
 # --- raw payment delay -------------------------------------------------------
 
 def describe_delay(raw: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes, exact quartiles and the late share of the delay."""
     d = signed_delay()
-    q = F.percentile(d, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return raw.agg(
+    stats = raw.agg(
         F.count(d).alias("n_delay"),
         F.avg(d).alias("mean_delay"),
         F.stddev_samp(d).alias("stddev_delay"),
         F.min(d).alias("min_delay"),
-        q.alias("_q"),
         F.max(d).alias("max_delay"),
         F.try_divide(_count_if(d > 0).cast("double"), F.count(F.lit(1)).cast("double")).alias("late_share"),
-    ).select(
-        "n_delay", "mean_delay", "stddev_delay", "min_delay",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"),
-        "max_delay", "late_share",
+    )
+    qs = (0.25, 0.5, 0.75)
+    quartiles = _wide(
+        exact_percentiles(raw.select(F.lit(1).alias("_g"), d.alias("d")), ["_g"], "d", qs), ["_g"], ["p25", "median", "p75"], qs
+    ).drop("_g")
+    return stats.crossJoin(quartiles.unionByName(
+        raw.sparkSession.createDataFrame([(None, None, None)], "p25 double, median double, p75 double")
+    ).agg(F.max("p25").alias("p25"), F.max("median").alias("median"), F.max("p75").alias("p75"))).select(
+        "n_delay", "mean_delay", "stddev_delay", "min_delay", "p25", "median", "p75", "max_delay", "late_share"
     )
 
 
@@ -182,15 +244,13 @@ def income_percentiles(customers: DataFrame) -> DataFrame:
     rows = customers.where(F.col("income").isNotNull()).select(
         "income", F.inline(F.array(F.struct(F.col("income_type").alias("income_type")), F.struct(F.lit("all").alias("income_type"))))
     )
-    q = F.percentile("income", F.array(*[F.lit(x) for x in PERCENTILES]))
-    agg = rows.groupBy("income_type").agg(
-        F.count(F.lit(1)).alias("n_customers"), F.avg("income").alias("mean_income"), q.alias("_q"),
-        F.max("income").alias("max_income"),
+    names = ["p10", "p25", "median", "p75", "p90"]
+    stats = rows.groupBy("income_type").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.avg("income").alias("mean_income"), F.max("income").alias("max_income")
     )
-    return agg.select(
-        "income_type", "n_customers", "mean_income",
-        *[F.col("_q")[i].alias(n) for i, n in enumerate(["p10", "p25", "median", "p75", "p90"])],
-        "max_income",
+    pcts = _wide(exact_percentiles(rows, ["income_type"], "income", PERCENTILES), ["income_type"], names, PERCENTILES)
+    return stats.join(pcts, "income_type").select(
+        "income_type", "n_customers", "mean_income", *names, "max_income"
     )
 
 
@@ -398,10 +458,7 @@ def delay_percentiles_by_risk(payments: DataFrame, behavior: DataFrame) -> DataF
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     j = late.join(behavior.select("customer_id", "risk_level"), "customer_id")
-    q = F.percentile("days_vs_due", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), F.col("_n"))
-    return j.groupBy("risk_level").agg(
-        F.sum("_n").cast("bigint").alias("n_late_rows"), q.alias("_q"), F.max("days_vs_due").alias("max_days_late")
-    ).select(
-        "risk_level", "n_late_rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-        F.col("_q")[2].alias("p99"), "max_days_late",
-    )
+    qs = (0.5, 0.9, 0.99)
+    pcts = _wide(exact_percentiles(j, ["risk_level"], "days_vs_due", qs, weight="_n"), ["risk_level"], ["p50", "p90", "p99"], qs)
+    stats = j.groupBy("risk_level").agg(F.sum("_n").cast("bigint").alias("n_late_rows"), F.max("days_vs_due").alias("max_days_late"))
+    return stats.join(pcts, "risk_level").select("risk_level", "n_late_rows", "p50", "p90", "p99", "max_days_late")

@@ -190,3 +190,25 @@ def test_join_coverage_counts_matches(spark):
     right = spark.createDataFrame([(1,), (1,), (3,)], "k bigint")
     r = Q.join_coverage(left, right, "k").first()
     assert (r.n_total, r.n_matched, r.n_unmatched, r.matched_pct) == (4, 2, 2, 50.0)
+
+
+def _interp(values, q):
+    pos = (len(values) - 1) * q
+    lo, hi = math.floor(pos), math.ceil(pos)
+    return values[lo] if lo == hi else (hi - pos) * values[lo] + (pos - lo) * values[hi]
+
+
+def test_exact_percentiles_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Built rows: one group holds most rows and one value repeats heavily; one group has a single row.
+    data = [("hot", float(rnd.randint(-50, 400))) for _ in range(3000)] + [("hot", 7.0)] * 2000
+    data += [("small", float(v)) for v in (5, 1, 9, 3)] + [("one", 42.0), ("hot", None)]
+    df = spark.createDataFrame(data, "g string, v double")
+    qs = (0.0, 0.1, 0.25, 0.5, 0.9, 0.99, 1.0)
+    got = {(r.g, r.q): r.value for r in M.exact_percentiles(df, ["g"], "v", qs, buckets=8).collect()}
+    for g in ("hot", "small", "one"):
+        vals = sorted(v for k, v in data if k == g and v is not None)
+        for q in qs:
+            assert math.isclose(got[(g, q)], _interp(vals, q), rel_tol=1e-12, abs_tol=1e-12), (g, q)
