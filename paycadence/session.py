@@ -15,12 +15,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs rely on (adaptive execution, UTC)."""
+    """Apply the runtime settings the jobs rely on (adaptive execution and skew-join splitting).
+
+    Results do not depend on the session time zone: calendar dates of
+    timestamps are taken in UTC explicitly.
+    """
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
     return spark

@@ -2,7 +2,8 @@
 
 A table is published by writing it next to its final path and renaming it
 into place, so readers see either the old table or the complete new one.
-The old table is moved aside first and restored if the swap fails.
+The old table is moved aside first, restored if the swap fails, and kept
+beside the new one (``<path>.previous-<token>``) for rollback.
 """
 
 from __future__ import annotations
@@ -76,22 +77,23 @@ def publish(
         if had_old:
             fs.rename(aside, final)
         raise PublishError(f"could not publish {path}")
-    if had_old:
-        fs.delete(aside, True)
     return spark.read.parquet(path)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a side name first, then renamed into place."""
+    """Create a small text file atomically: written under a side name, then renamed into place.
+
+    An existing file is never replaced; that raises instead.
+    """
     fs, final = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:8]}")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    if fs.exists(final) or not fs.rename(tmp, final):
+        fs.delete(tmp, False)
+        raise FileExistsError(f"{path} already exists")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
