@@ -1,0 +1 @@
+"""Column builders and the policy values the rules compare against."""

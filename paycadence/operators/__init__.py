@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, behavior, indicators, reminders, decisions, reports and checks."""
