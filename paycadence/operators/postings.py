@@ -80,27 +80,54 @@ def invoice_payment_status(current_invoices: DataFrame, once: DataFrame) -> Data
     )
 
 
+def cents(amount: str = "amount") -> F.Column:
+    """An amount as whole cents."""
+    return F.round(F.col(amount) * F.lit(100.0), 0).cast("bigint")
+
+
 def settled_invoices(current_invoices: DataFrame, once: DataFrame) -> DataFrame:
     """Invoices whose postings, in payment order, reach the amount; with the moment they did.
 
-    Running totals are exact decimals. The window is per invoice, ordered by
-    payment time, so only postings of one invoice share a sort.
+    Running totals are whole cents. Postings are ordered only within each
+    invoice and hour of payment; each hour contributes its total and its
+    highest running total, a running total over those hour rows finds the
+    first hour in which the invoice reaches its amount (refunds included),
+    and the posting that reaches it is read from that hour. An invoice with
+    very many postings is thus spread over its hours instead of one sort.
     """
     inv = current_invoices.where(F.col("amount").isNotNull() & (F.col("amount") > 0)).select(
-        "invoice_id", "customer_id", F.col("amount").alias("inv_amount")
+        "invoice_id", "customer_id", F.col("amount").alias("inv_amount"), cents("amount").alias("_target")
+    )
+    p = (
+        once.where(F.col("invoice_id").isNotNull())
+        .select("invoice_id", "posting_id", "amount", "paid_at")
+        .join(inv.select("invoice_id", "_target"), "invoice_id")
+        .withColumn("_cents", cents("amount"))
+        .withColumn("_hour", F.floor(F.unix_micros("paid_at") / F.lit(HOUR_MICROS)))
+    )
+    w_in = Window.partitionBy("invoice_id", "_hour").orderBy("paid_at", "posting_id").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    p = p.withColumn("_in", F.sum("_cents").over(w_in))
+    hours = p.groupBy("invoice_id", "_target", "_hour").agg(F.sum("_cents").alias("_hc"), F.max("_in").alias("_hmax"))
+    w_hours = Window.partitionBy("invoice_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, 0)
+    hours = hours.withColumn("_before", F.sum("_hc").over(w_hours) - F.col("_hc"))
+    hit_hour = (
+        hours.where(F.col("_before") + F.col("_hmax") >= F.col("_target"))
+        .groupBy("invoice_id")
+        .agg(F.min_by(F.struct("_hour", "_before"), F.col("_hour")).alias("_h"))
+        .select("invoice_id", F.col("_h._hour").alias("_hour"), F.col("_h._before").alias("_before"))
     )
-    p = once.where(F.col("invoice_id").isNotNull()).select("invoice_id", "posting_id", "amount", "paid_at")
-    j = p.join(inv, "invoice_id")
-    w = Window.partitionBy("invoice_id").orderBy("paid_at", "posting_id")
-    with_cum = j.withColumn("_cum", F.sum(money("amount")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    settled = (
+        p.join(hit_hour, ["invoice_id", "_hour"])
+        .where(F.col("_before") + F.col("_in") >= F.col("_target"))
+        .groupBy("invoice_id")
+        .agg(F.min(F.struct("paid_at", "posting_id")).alias("_hit"))
+    )
+    totals = p.groupBy("invoice_id").agg(F.sum(money("amount")).alias("_paid"), F.count(F.lit(1)).alias("n_postings"))
     return (
-        with_cum.groupBy("invoice_id", "customer_id", "inv_amount")
-        .agg(
-            F.min(F.when(F.col("_cum") >= money("inv_amount"), F.struct("paid_at", "posting_id"))).alias("_hit"),
-            F.sum(money("amount")).alias("_paid"),
-            F.count(F.lit(1)).alias("n_postings"),
-        )
-        .where(F.col("_hit").isNotNull())
+        settled.join(totals, "invoice_id")
+        .join(inv, "invoice_id")
         .select(
             "invoice_id", "customer_id", F.col("inv_amount").alias("amount"),
             F.round("_paid", 2).cast("double").alias("paid_amount"), "n_postings",

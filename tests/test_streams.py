@@ -139,3 +139,21 @@ def test_hourly_windows_are_emitted_once_and_final(spark, feed, scratch):
     cols = ["window_start", "n_postings", "amount", "n_invoices"]
     joined = emitted.select(*cols).join(final.select(*cols), cols, "left_anti")
     assert joined.count() == 0
+
+
+def test_settlement_with_a_refund_inside_an_hour(spark, scratch):
+    from paycadence.sources.tables import INVOICES_SCHEMA, POSTINGS_SCHEMA
+
+    t0 = dt.datetime(2026, 2, 10, 9, 0, 0)
+    # Made up for this test: the invoice is reached at 09:20, a refund at 09:40 drops below it,
+    # and a posting in the next hour reaches it again.
+    inv = spark.createDataFrame([("INV-R", 1, dt.date(2026, 3, 3), 100.0, t0)], INVOICES_SCHEMA)
+    rows = [
+        (1, "INV-R", 1, 60.0, "pix", t0 + dt.timedelta(minutes=10), t0 + dt.timedelta(minutes=11), None),
+        (2, "INV-R", 1, 40.0, "pix", t0 + dt.timedelta(minutes=20), t0 + dt.timedelta(minutes=21), None),
+        (3, "INV-R", 1, -30.0, "pix", t0 + dt.timedelta(minutes=40), t0 + dt.timedelta(minutes=41), None),
+        (4, "INV-R", 1, 30.0, "pix", t0 + dt.timedelta(minutes=70), t0 + dt.timedelta(minutes=71), None),
+    ]
+    once = PO.dedupe_postings(spark.createDataFrame(rows, POSTINGS_SCHEMA))
+    r = PO.settled_invoices(inv, once).first()
+    assert r.settled_at == t0 + dt.timedelta(minutes=20) and r.n_postings == 4 and r.paid_amount == 100.0
