@@ -97,24 +97,25 @@ def _wide(pcts: DataFrame, group: Sequence[str], names: Sequence[str], qs: Seque
 # --- raw payment delay -------------------------------------------------------
 
 def describe_delay(raw: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, extremes, exact quartiles and the late share of the delay."""
+    """Count, mean, sample deviation, extremes, exact quartiles and the late share of the delay.
+
+    Delays are whole days, so the exact percentile's partial value counts stay
+    as small as the range of days, however many rows there are.
+    """
     d = signed_delay()
-    stats = raw.agg(
+    q = F.percentile(d, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return raw.agg(
         F.count(d).alias("n_delay"),
         F.avg(d).alias("mean_delay"),
         F.stddev_samp(d).alias("stddev_delay"),
         F.min(d).alias("min_delay"),
+        q.alias("_q"),
         F.max(d).alias("max_delay"),
         F.try_divide(_count_if(d > 0).cast("double"), F.count(F.lit(1)).cast("double")).alias("late_share"),
-    )
-    qs = (0.25, 0.5, 0.75)
-    quartiles = _wide(
-        exact_percentiles(raw.select(F.lit(1).alias("_g"), d.alias("d")), ["_g"], "d", qs), ["_g"], ["p25", "median", "p75"], qs
-    ).drop("_g")
-    return stats.crossJoin(quartiles.unionByName(
-        raw.sparkSession.createDataFrame([(None, None, None)], "p25 double, median double, p75 double")
-    ).agg(F.max("p25").alias("p25"), F.max("median").alias("median"), F.max("p75").alias("p75"))).select(
-        "n_delay", "mean_delay", "stddev_delay", "min_delay", "p25", "median", "p75", "max_delay", "late_share"
+    ).select(
+        "n_delay", "mean_delay", "stddev_delay", "min_delay",
+        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"),
+        "max_delay", "late_share",
     )
 
 
@@ -458,7 +459,10 @@ def delay_percentiles_by_risk(payments: DataFrame, behavior: DataFrame) -> DataF
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     j = late.join(behavior.select("customer_id", "risk_level"), "customer_id")
-    qs = (0.5, 0.9, 0.99)
-    pcts = _wide(exact_percentiles(j, ["risk_level"], "days_vs_due", qs, weight="_n"), ["risk_level"], ["p50", "p90", "p99"], qs)
-    stats = j.groupBy("risk_level").agg(F.sum("_n").cast("bigint").alias("n_late_rows"), F.max("days_vs_due").alias("max_days_late"))
-    return stats.join(pcts, "risk_level").select("risk_level", "n_late_rows", "p50", "p90", "p99", "max_days_late")
+    q = F.percentile("days_vs_due", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), F.col("_n"))
+    return j.groupBy("risk_level").agg(
+        F.sum("_n").cast("bigint").alias("n_late_rows"), q.alias("_q"), F.max("days_vs_due").alias("max_days_late")
+    ).select(
+        "risk_level", "n_late_rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+        F.col("_q")[2].alias("p99"), "max_days_late",
+    )
