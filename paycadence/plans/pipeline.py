@@ -67,11 +67,22 @@ class Run:
         """A layer's published table."""
         return self.spark.read.parquet(self.path(table))
 
-    def input(self, table: str) -> DataFrame:
-        """The input a builder reads: the published table, or its lazy plan when publishing one layer."""
-        if self.layers is not None:
-            return getattr(self.layers, LAZY_INPUTS[table])
-        return self.read(table)
+    def input(self, table: str, reused: bool = False) -> DataFrame:
+        """The input a builder reads: the published table, or its lazy plan when publishing one layer.
+
+        An input the builder reads more than once (``reused``) is written to
+        the run folder first, so its plan runs once and the checks read a
+        table instead of recomputing the layers below it.
+        """
+        if self.layers is None:
+            return self.read(table)
+        df = getattr(self.layers, LAZY_INPUTS[table])
+        if not reused:
+            return df
+        path = self.path(f"_inputs/{table}")
+        if not exists(self.spark, path):
+            df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def source_fingerprint(spark: SparkSession, base_dir: str, names: list[str]) -> str:
@@ -195,7 +206,7 @@ def build_customer_behavior(run: Run) -> DataFrame:
 
 
 def build_customer_indicators(run: Run) -> DataFrame:
-    behavior = _drop(run.input("behavior"), STAMP)
+    behavior = _drop(run.input("behavior", reused=True), STAMP)
     customers = _drop(run.input("silver_customers"), LINEAGE)
     df = G.customer_indicators_full(behavior, customers).withColumn("processed_at", F.lit(run.processed_at).cast("timestamp"))
     n_behavior = behavior.count()
@@ -221,7 +232,7 @@ def build_reminder_base(run: Run) -> DataFrame:
 
 
 def build_decision_input(run: Run) -> DataFrame:
-    reminders = _drop(run.input("reminders"), STAMP)
+    reminders = _drop(run.input("reminders", reused=True), STAMP)
     df = D.decide(reminders, "minimal").withColumn("processed_at", F.lit(run.processed_at).cast("timestamp"))
     collapsed = reminders.agg((F.count(F.lit(1)) - F.count_distinct("customer_id")).alias("n_collapsed_rows"))
     pub = _publish_layer(run, "decisions", df, _all(_schema(df.columns), _unique("customer_id")), Q.validate_decision_input)
@@ -230,7 +241,7 @@ def build_decision_input(run: Run) -> DataFrame:
 
 
 def build_recommend_contacts(run: Run) -> DataFrame:
-    decisions = _drop(run.input("decisions"), STAMP)
+    decisions = _drop(run.input("decisions", reused=True), STAMP)
     df = D.recommend(decisions, escalate=False).withColumn("processed_at", F.lit(run.processed_at).cast("timestamp"))
 
     def blocked_rules(staged: DataFrame) -> None:
