@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paycadence.llm import hosts, languages, leaks, lines, mixing, simhash
+from paycadence.llm import hosts, languages, leaks, lines, mixing, neighbours, scoring, simhash, warc
 from paycadence.llm.common import table
 
 
@@ -61,3 +61,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold, whole or slightly changed, with the place of each."""
     return leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each text is to a language model and to word frequencies, learned from four fifths of the documents."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scores = scoring.score_texts(docs, document_part(5) != 1)
+    return scores.select("doc_id", (document_part(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back: size and digest of each payload, and which page it repeats."""
+    index = warc.write_archives(table(spark, folder, "pages"))
+    return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
