@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paycadence.llm import hosts, languages, leaks, lines, mixing, neighbours, scoring, simhash, warc
+from paycadence.llm import hosts, languages, leaks, lines, mixing, neighbours, repeats, scoring, simhash, warc
 from paycadence.llm.common import table
 
 
@@ -79,3 +79,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors by inner product for every twentieth vector."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is text of 200 bytes or more that stands elsewhere too, and the digest of the rest."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
