@@ -113,7 +113,7 @@ def parse_boolean(x: str | Column, dtype: str) -> Column:
         return F.coalesce(c, F.lit(False))
     if dtype in ("tinyint", "smallint", "int", "bigint", "float", "double") or dtype.startswith("decimal"):
         return F.coalesce(c.cast("double") == F.lit(1.0), F.lit(False))
-    words = ["1", "true", "sim", "s", "yes", "y", "elegivel_envio", "eligible"]
+    words = ["1", "true", "sim", "s", "yes", "y", "eligible"]
     return F.coalesce(clean_text(c).isin(words), F.lit(False))
 
 

@@ -174,7 +174,7 @@ REMINDERS = {
     "medium_high": "Your invoice {invoice} is due {days}. Paying on time keeps your account in good standing. We will also reach you by {channel}.",
     "medium": "A friendly reminder: your invoice {invoice} is due {days}.",
 }
-REMINDER_DEFAULT = "Your invoice {invoice} is due {days}. Thank you for keeping your payments up to date."
+REMINDER_DEFAULT = "Invoice {invoice} comes up {days}. Please have the amount ready by then."
 
 
 def _days_text() -> F.Column:

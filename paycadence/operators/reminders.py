@@ -26,7 +26,7 @@ CARRIED_INDICATORS = [
 REMINDER_TEMPLATES = {
     "high_risk": "Your invoice is due soon. Paying by the due date avoids late fees and interest.",
     "medium_risk": "Your invoice is due in the next few days. Paying on time keeps your account in good standing.",
-    "low_early_payer": "Thank you for always paying ahead of time. Your next invoice is due in a few days.",
+    "low_early_payer": "Your next invoice comes up in a few days. You usually settle well before the date, so this is only a heads-up.",
     "low_risk": "A friendly note: your next invoice is due in a few days.",
     "review": "Review the payment data of this customer before sending any reminder.",
 }

@@ -21,6 +21,7 @@ from paycadence.functions.schema import schema as ddl
 from paycadence.operators.behavior import finish_behavior
 from paycadence.operators.cleaning import clean_payments_full
 from paycadence.sources.sinks import exists
+from paycadence.sources.tables import read_source, table_path
 
 LEDGER_SCHEMA = "batch string, seq bigint"
 
@@ -196,6 +197,22 @@ def apply_invoice_batches(spark: SparkSession, table_path: str, batches: Sequenc
     )
 
 
+def file_batches(spark: SparkSession, base_dir: str, source: str, n: int) -> tuple[str, list[tuple[str, DataFrame]]]:
+    """Batches of a source table named by the file that holds them, its size and its time; n from each file.
+
+    Also returns a name for the table's history. It is that of the oldest file, so a table that gets more files
+    keeps its history, while one whose first file was written anew starts another.
+    """
+    path = table_path(base_dir, source)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((f.getModificationTime(), f.getPath().getName(), f.getLen(), f.getPath().toString()) for f in fs.listStatus(p) if f.getPath().getName()[0] not in "._")
+    schema = read_source(spark, base_dir, source).schema
+    batches = [b for at, name, size, file in files for b in split_batches(spark.read.schema(schema).parquet(file), n, f"{name}:{size}:{at}")]
+    return "-".join(map(str, files[0][:3])) if files else "empty", batches
+
+
 def split_batches(df: DataFrame, n: int, prefix: str) -> list[tuple[str, DataFrame]]:
     """Read a table as n disjoint batches by a hash of every column (equal rows share a batch)."""
     h = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))

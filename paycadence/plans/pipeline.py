@@ -110,18 +110,23 @@ def open_run(
     """Start a run, or resume the run recorded in work_dir.
 
     Without work_dir a fresh folder is taken under the shared folder; pass the
-    same work_dir again to resume a stopped run.
+    same work_dir again to resume a stopped run. If the sources or as_of have
+    changed since, the run gets a folder of its own within work_dir.
     """
+    fp = source_fingerprint(spark, base_dir, ["instalment_payments", "applicants", "open_invoices"])
     if work_dir is None:
-        fp = source_fingerprint(spark, base_dir, ["instalment_payments", "applicants", "open_invoices"])
         work_dir = run_dir(spark, f"refresh-{fp}")
-    record = f"{work_dir}/_run.json"
-    text = read_text(spark, record)
-    if text is not None:
+    inputs = {"as_of": as_of.isoformat(), "sources": fp}
+    for folder in (work_dir, f"{work_dir}/{as_of.isoformat()}-{fp}"):
+        text = read_text(spark, f"{folder}/_run.json")
+        if text is None:
+            break
         saved = json.loads(text)
-        return Run(spark, base_dir, work_dir, date.fromisoformat(saved["as_of"]), datetime.fromisoformat(saved["processed_at"]))
+        if inputs.items() <= saved.items():
+            return Run(spark, base_dir, folder, as_of, datetime.fromisoformat(saved["processed_at"]))
+    work_dir = folder
     at = processed_at or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    write_text(spark, record, json.dumps({"as_of": as_of.isoformat(), "processed_at": at.isoformat()}))
+    write_text(spark, f"{work_dir}/_run.json", json.dumps(inputs | {"processed_at": at.isoformat()}))
     return Run(spark, base_dir, work_dir, as_of, at)
 
 
@@ -157,10 +162,14 @@ def _drop(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def _publish_layer(run: Run, table: str, df: DataFrame, check, report: Callable[[DataFrame], DataFrame] | None,
                    compression: str | None = None) -> DataFrame:
-    pub = publish(run.spark, df, run.path(table), compression=compression, check=check)
-    if report is not None:
-        write_table(report(pub).coalesce(1), run.path(f"{table}_checks"))
-    return pub
+    """Check the staged table and write its quality report; only then it takes the place of the published one."""
+
+    def judge(staged: DataFrame) -> None:
+        check(staged)
+        if report is not None:
+            write_table(report(staged).coalesce(1), run.path(f"{table}_checks"))
+
+    return publish(run.spark, df, run.path(table), compression=compression, check=judge)
 
 
 def build_ingest_bronze(run: Run) -> DataFrame:

@@ -27,6 +27,8 @@ from paycadence.operators import reminders as R
 from paycadence.operators import reports as M
 from paycadence.plans import pipeline
 from paycadence.plans.layers import Layers
+from paycadence.sources.sinks import write_table
+from paycadence.sources.tables import read_table, table_path
 
 
 # --- published layers ----------------------------------------------------------
@@ -117,8 +119,9 @@ def preview_payments(spark: SparkSession, base_dir: str, n: int = 10) -> DataFra
     return M.preview_payments(Layers(spark, base_dir).raw_payments, n)
 
 
-def dedupe_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.dedupe_payments(Layers(spark, base_dir).raw_payments)
+def dedupe_payments(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The deduplicated payments table, written to work_dir."""
+    return _written(H.dedupe_payments(Layers(spark, base_dir).raw_payments), "deduplicated-payments", work_dir)
 
 
 def instalment_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,8 +269,8 @@ def label_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- quality ---------------------------------------------------------------------
 
 def validate_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
-    L = Layers(spark, base_dir)
-    return Q.validate_bronze({"instalment_payments": L.raw_payments, "applicants": L.raw_registry})
+    """The columns of both sources as they are stored."""
+    return Q.validate_bronze({name: read_table(spark, table_path(base_dir, name)) for name in ("instalment_payments", "applicants")})
 
 
 def raw_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,12 +313,24 @@ def registry_category_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.registry_category_audit(Layers(spark, base_dir).raw_registry)
 
 
-def quarantine_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.quarantine_payments(Layers(spark, base_dir).raw_payments)
+def _written(df: DataFrame, name: str, work_dir: str | None, by: str | None = None) -> DataFrame:
+    """Write df, as one table for each value of the column by if given, and return what was written."""
+    from paycadence.session import run_dir
+
+    spark = df.sparkSession
+    folder = work_dir or run_dir(spark, name)
+    write_table(df, folder, partition_by=[by] if by else None)
+    return spark.read.schema(df.schema).parquet(folder).select(df.columns)
+
+
+def quarantine_payments(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Accepted and quarantined payment rows, each in a folder of its own under work_dir."""
+    return _written(Q.quarantine_payments(Layers(spark, base_dir).raw_payments), "quarantine-payments", work_dir, "is_quarantined")
 
 
-def quarantine_registry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.quarantine_registry(Layers(spark, base_dir).raw_registry)
+def quarantine_registry(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Accepted and quarantined registry rows, each in a folder of its own under work_dir."""
+    return _written(Q.quarantine_registry(Layers(spark, base_dir).raw_registry), "quarantine-registry", work_dir, "is_quarantined")
 
 
 def validate_invoice_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -347,22 +362,21 @@ def invoice_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _upsert_current_invoices(spark: SparkSession, base_dir: str, work_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """Current invoices maintained by upserting the change feed in batches."""
-    from paycadence.plans.incremental import apply_invoice_batches, split_batches
+    from paycadence.plans.incremental import apply_invoice_batches, file_batches
     from paycadence.session import run_dir
 
-    feed = Layers(spark, base_dir).raw_invoices
     path = work_dir or run_dir(spark, "current_invoices")
-    return apply_invoice_batches(spark, path, split_batches(feed, n_batches, "invoices"))
+    return apply_invoice_batches(spark, path, file_batches(spark, base_dir, "open_invoices", n_batches)[1])
 
 
 def incremental_behavior_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """Behavior kept current by merging payment batches; equals the full recomputation."""
-    from paycadence.plans.incremental import apply_payment_batches, split_batches
+    from paycadence.plans.incremental import apply_payment_batches, file_batches
     from paycadence.session import run_dir
 
-    raw = Layers(spark, base_dir).raw_payments
     path = work_dir or run_dir(spark, "behavior_incremental")
-    out = apply_payment_batches(spark, path, split_batches(raw, n_batches, "payments"))
+    history, batches = file_batches(spark, base_dir, "instalment_payments", n_batches)
+    out = apply_payment_batches(spark, f"{path}/{history}", batches)
     return out.select(
         "customer_id", "n_rows", "n_valid", "n_late", "late_pct", "avg_days_late", "max_days_late", "total_due",
         "total_paid", "payment_profile", "risk_level",

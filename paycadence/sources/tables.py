@@ -92,12 +92,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+class SchemaDriftError(ValueError):
+    """A stored table doesn't have the columns and types that are declared for it."""
+
+
+def check_stored_schema(stored: T.StructType, declared: T.StructType, path: str) -> None:
+    """Fail if a column is missing, extra or of another type; timestamps with and without zone count as one type."""
+    kinds = lambda schema: {f.name: f.dataType.simpleString().replace("timestamp_ntz", "timestamp") for f in schema.fields}
+    have, want = kinds(stored), kinds(declared)
+    if have != want:
+        changed = sorted(c for c in have.keys() & want.keys() if have[c] != want[c])
+        raise SchemaDriftError(f"{path}: missing columns {sorted(want.keys() - have)}, unexpected columns {sorted(have.keys() - want)}, other types {changed}")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan a Parquet table, with a declared schema when one is given."""
+    """Scan a Parquet table; a declared schema must be the stored one."""
     if not path_exists(spark, path):
         raise MissingSourceError(f"source table not found: {path}")
     reader = spark.read
     if schema is not None:
+        check_stored_schema(reader.parquet(path).schema, schema, path)
         reader = reader.schema(schema)
     return reader.parquet(path)
 

@@ -33,7 +33,7 @@ from paycadence.functions.schema import schema as ddl
 from paycadence.operators import postings as PO
 from paycadence.session import run_dir
 from paycadence.sources.sinks import exists
-from paycadence.sources.tables import POSTINGS_SCHEMA
+from paycadence.sources.tables import POSTINGS_SCHEMA, is_folder
 
 
 @dataclass
@@ -49,10 +49,14 @@ class StreamSource:
         return cls(base_dir, f"{name}.parquet")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(POSTINGS_SCHEMA).option("pathGlobFilter", self.pattern)
+        folder, pattern = self.folder, self.pattern
+        # A table of several part files is a folder of the name that a single file would have
+        if "*" not in pattern and is_folder(spark, f"{folder}/{pattern}"):
+            folder, pattern = f"{folder}/{pattern}", "*.parquet"
+        reader = spark.readStream.schema(POSTINGS_SCHEMA).option("pathGlobFilter", pattern)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.folder)
+        return reader.parquet(folder)
 
 
 def land_in_arrival_order(

@@ -189,13 +189,16 @@ def test_append_aligned_fills_and_drops(spark):
 
 
 def reminder(spark, **over):
-    """One reminder candidate with carried indicator columns (values made up for the test)."""
+    """One reminder candidate with carried indicator columns.
+
+    Made up for the test: of 20 instalments one is unpaid and a quarter came late, by 9 days on average.
+    """
     row = dict(
-        customer_id=999999, invoice_id="INV-TEST", due_date=dt.date(2026, 3, 4), amount=480.0, days_to_due=2,
+        customer_id=41, invoice_id="A-7", due_date=dt.date(2026, 3, 5), amount=125.5, days_to_due=3,
         risk_level="medium", payment_profile="low_delay", contact_channel="whatsapp",
         contact_action="standard_reminder", business_group="priority", is_registered=1, is_eligible=1,
-        is_prioritized=1, late_pct=33.33, avg_days_late=6.0, max_days_late=18.0, n_rows=12, n_valid=11,
-        total_due=5600.0, total_paid=5200.0,
+        is_prioritized=1, late_pct=25.0, avg_days_late=9.0, max_days_late=21.0, n_rows=20, n_valid=19,
+        total_due=2510.0, total_paid=2384.5,
     )
     row.update(over)
     schema = (
@@ -233,8 +236,8 @@ def test_worked_case_unknown_risk(spark):
 
 @pytest.mark.parametrize("late_pct,expected", [(39.99, "low"), (40.0, "medium_high")])
 def test_late_rate_escalation(spark, late_pct, expected):
-    row = reminder(spark, late_pct=late_pct, days_to_due=7, risk_level="low", is_prioritized=0, n_valid=12,
-                   total_paid=5600.0, avg_days_late=0.0, max_days_late=0.0)
+    row = reminder(spark, late_pct=late_pct, days_to_due=7, risk_level="low", is_prioritized=0, n_valid=20,
+                   total_paid=2510.0, avg_days_late=0.0, max_days_late=0.0)
     r = D.recommend(D.decide(row, "full"), escalate=True).first()
     assert r.base_priority == "low" and r.final_priority == expected
 
