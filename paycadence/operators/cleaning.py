@@ -25,6 +25,14 @@ CUSTOMER_COLUMNS = [
     "has_reachable_mobile", "has_phone", "has_negative_amount", "n_critical_nulls",
 ]
 
+# Registry columns that the customer layer also carries, for models and segment reports.
+CUSTOMER_DETAILS = [
+    "suite", "weekday", "goods_price", "has_employer_phone", "has_work_phone", "n_children", "n_family_members", "car_age",
+    "region_population", "region_rating", "region_city_rating", "application_hour", "ext_score_1", "ext_score_2", "ext_score_3",
+    "social_obs_30", "social_def_30", "social_obs_60", "social_def_60", "days_last_phone_change", "bureau_req_hour",
+    "bureau_req_day", "bureau_req_week", "bureau_req_month", "bureau_req_quarter", "bureau_req_year",
+]
+
 PAYMENT_CRITICAL = [
     "SK_ID_CURR", "SK_ID_PREV", "DAYS_INSTALMENT", "DAYS_ENTRY_PAYMENT", "AMT_INSTALMENT", "AMT_PAYMENT",
 ]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paycadence.functions import policy as P
 from paycadence.functions.expr import band_lower, band_upper, first_match, stable_hash
+from paycadence.operators.behavior import BEHAVIOR_COLUMNS
 from paycadence.operators.cleaning import latest_registry_row
 
 INDICATOR_COLUMNS = [
@@ -29,6 +30,9 @@ REGISTRY_ATTRIBUTES = [
     "has_reachable_mobile", "has_phone",
 ]
 
+# What the indicators carry beside their own columns: the rest of the behavior and of the registry attributes.
+INDICATOR_DETAILS = [c for c in dict.fromkeys(BEHAVIOR_COLUMNS + REGISTRY_ATTRIBUTES) if c not in INDICATOR_COLUMNS]
+
 AGE_EDGES = (25, 35, 45, 60)
 INCOME_EDGES = (30000, 60000, 120000, 240000)
 

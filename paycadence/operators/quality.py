@@ -41,6 +41,12 @@ def check_names(df: DataFrame, pattern: str = r"^[a-z0-9_]+$") -> None:
         raise SchemaCheckError(f"column names break the naming rule {pattern}: {bad}")
 
 
+def check_layer(df: DataFrame, expected: Sequence[str], pattern: str = r"^[a-z0-9_]+$") -> None:
+    """Fail unless a layer has exactly the expected columns, with or without its source and processing stamps."""
+    check_columns(df.drop("source", "processed_at"), expected)
+    check_names(df, pattern)
+
+
 def count_if(cond: Column) -> Column:
     """Rows where the condition holds; unknown counts as not holding."""
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
@@ -80,8 +86,9 @@ def not_flag(c: str) -> Column:
 
 def validate_payments(payments_full: DataFrame) -> DataFrame:
     """Raw nulls, negative amounts, delay sign against flags, label case."""
-    from paycadence.operators.cleaning import NULL_FLAG_COLUMNS
+    from paycadence.operators.cleaning import NULL_FLAG_COLUMNS, PAYMENT_COLUMNS
 
+    check_layer(payments_full, PAYMENT_COLUMNS + list(NULL_FLAG_COLUMNS.values()))
     d = F.col("days_vs_due")
     checks = [("raw_null", raw, F.sum(flag_col).cast("bigint")) for raw, flag_col in NULL_FLAG_COLUMNS.items()]
     checks += [
@@ -101,6 +108,10 @@ CUSTOMER_FLAGS = ["past_default", "owns_car", "owns_property", "has_email", "has
 
 
 def validate_customers(customers: DataFrame) -> DataFrame:
+    """Columns, key, critical nulls, label case, flags, age range and negative amounts."""
+    from paycadence.operators.cleaning import CUSTOMER_COLUMNS, CUSTOMER_DETAILS
+
+    check_layer(customers, CUSTOMER_COLUMNS + CUSTOMER_DETAILS)
     checks = [("duplicate_key", "customer_id", duplicate_key_count("customer_id"))]
     checks += [("null", c, count_if(F.col(c).isNull())) for c in ["customer_id", "income", "credit", "annuity", "age_years"]]
     checks += [("not_lower_case", c, not_lower(c)) for c in P.CATEGORY_COLUMNS.values()]
@@ -118,7 +129,10 @@ BEHAVIOR_COUNTS = ["n_rows", "n_valid", "n_late", "n_early", "n_on_time", "n_par
 
 
 def validate_behavior(behavior: DataFrame, customers: DataFrame) -> DataFrame:
-    """Key, domains and ranges of behavior, plus registry coverage of payers."""
+    """Columns, key, domains and ranges of behavior, plus registry coverage of payers."""
+    from paycadence.operators.behavior import BEHAVIOR_COLUMNS
+
+    check_layer(behavior, BEHAVIOR_COLUMNS)
     keys = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn("_reg", F.lit(1))
     b = behavior.join(keys, "customer_id", "left")
     checks = [
@@ -139,6 +153,10 @@ def validate_behavior(behavior: DataFrame, customers: DataFrame) -> DataFrame:
 # --- indicators --------------------------------------------------------------
 
 def validate_indicators(indicators: DataFrame, behavior: DataFrame) -> DataFrame:
+    """Columns, key, domains, agreement of the business rules, and rows against behavior."""
+    from paycadence.operators.indicators import INDICATOR_COLUMNS, INDICATOR_DETAILS
+
+    check_layer(indicators, INDICATOR_COLUMNS + INDICATOR_DETAILS)
     risk = F.col("risk_level")
     pri = F.col("is_prioritized")
     checks = [

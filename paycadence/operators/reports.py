@@ -466,3 +466,97 @@ def delay_percentiles_by_risk(payments: DataFrame, behavior: DataFrame) -> DataF
         "risk_level", "n_late_rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"), "max_days_late",
     )
+
+
+# --- extracts and what-if reports ------------------------------------------------
+
+VALUE_RANGE_COLUMNS = ["income", "credit", "annuity", "age_years", "credit_income_ratio", "annuity_income_ratio"]
+
+
+def registry_value_ranges(customers: DataFrame) -> DataFrame:
+    """Count, extremes and negative values of each numeric registry column; nulls and NaN are no values."""
+    values = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in VALUE_RANGE_COLUMNS}
+    row = customers.agg(
+        *[
+            F.struct(
+                F.lit(c).alias("column"), F.count(v).alias("n_values"), F.min(v).alias("min_value"), F.max(v).alias("max_value"),
+                F.count_if(v < 0).alias("n_negative"),
+            ).alias(c)
+            for c, v in values.items()
+        ]
+    )
+    return row.select(F.inline(F.array(*VALUE_RANGE_COLUMNS)))
+
+
+SHARED_LABELS = [
+    "risk_level", "contact_priority", "contact_action", "registry_status", "contact_channel", "age_band", "income_band",
+]
+
+
+def shareable_indicators(indicators: DataFrame, k: int = 10) -> DataFrame:
+    """Totals of customer groups, none of fewer than k customers.
+
+    Smaller groups are merged per risk level with their other labels withheld;
+    a merged group that is still too small is left out.
+    """
+    sums = ["n_customers", "total_due", "prioritized_amount"]
+    groups = indicators.groupBy(*SHARED_LABELS).agg(
+        F.count(F.lit(1)).alias("n_customers"), F.sum("total_due").alias("total_due"),
+        F.sum("prioritized_amount").alias("prioritized_amount"),
+    )
+    small = F.col("n_customers") < k
+    labels = [F.when(small, F.lit("withheld")).otherwise(F.col(c)).alias(c) for c in SHARED_LABELS[1:]]
+    merged = groups.select("risk_level", *labels, small.alias("_small"), *sums).groupBy(*SHARED_LABELS, "_small")
+    return merged.agg(*[F.sum(c).alias(c) for c in sums]).where(F.col("n_customers") >= k).drop("_small")
+
+
+CAMPAIGN_REACHES = ["high", "medium_high", "medium", "low"]
+
+
+def campaign_simulation(recommendations: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Messages, money covered and money expected late for campaigns that reach ever less urgent customers.
+
+    The late rate is that of the indicators, as recommendations made without full history carry none.
+    """
+    amount = F.coalesce("amount", F.lit(0.0))
+    late = F.coalesce(F.col("amount") * F.col("late_pct") / 100.0, F.lit(0.0))
+
+    def total(x, reached):
+        return F.coalesce(F.sum(F.when(reached, x)), F.lit(0.0))
+
+    structs = []
+    for i, reach in enumerate(CAMPAIGN_REACHES):
+        reached = F.col("final_priority").isin(CAMPAIGN_REACHES[: i + 1])
+        structs.append(
+            F.struct(
+                F.lit(reach).alias("reach"), F.count_if(reached).alias("n_messages"), total(amount, reached).alias("amount"),
+                total(late, reached).alias("late_amount"),
+            ).alias(reach)
+        )
+    ready = recommendations.where(F.col("automation_status") == "ready").select("customer_id", "final_priority", "amount")
+    row = ready.join(indicators.select("customer_id", "late_pct"), "customer_id", "left").agg(*structs)
+    out = row.select(F.col("low.late_amount").alias("_all"), F.inline(F.array(*CAMPAIGN_REACHES)))
+    share = F.try_divide(F.col("late_amount") * 100.0, F.col("_all"))
+    return out.select("reach", "n_messages", "amount", "late_amount", share.alias("late_share_pct"))
+
+
+COMPARED = {
+    "invoice_id": "invoice_id", "status": "automation_status", "priority": "final_priority", "channel": "final_channel",
+    "action": "final_action",
+}
+
+
+def recommendation_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Customers that entered or left the recommendations, or whose invoice, status, priority, channel or action changed."""
+
+    def side(df, prefix):
+        return df.select("customer_id", F.lit(True).alias(f"_{prefix}"), *[F.col(c).alias(f"{prefix}_{n}") for n, c in COMPARED.items()])
+
+    both = side(previous, "old").join(side(current, "new"), "customer_id", "full")
+    same = F.lit(True)
+    for n in COMPARED:
+        same = same & F.col(f"old_{n}").eqNullSafe(F.col(f"new_{n}"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~same, "changed")
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "customer_id", "change", *[f"{p}_{n}" for n in COMPARED for p in ("old", "new")]
+    )

@@ -29,7 +29,7 @@ from paycadence.operators import reminders as R
 from paycadence.plans.layers import Layers
 from paycadence.session import run_dir
 from paycadence.sources.sinks import PublishError, exists, publish, read_text, with_lineage, write_table, write_text
-from paycadence.sources.tables import SCHEMAS, MissingSourceError, read_source, table_path
+from paycadence.sources.tables import SCHEMAS, MissingSourceError, read_csv, read_source, table_path
 
 LAYER_ORDER = [
     "ingest_bronze", "clean_payments", "clean_customers", "customer_behavior", "customer_indicators",
@@ -183,6 +183,18 @@ def build_ingest_bronze(run: Run) -> DataFrame:
     return out
 
 
+def ingest_csv(spark: SparkSession, payments_csv: str, registry_csv: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load both sources from CSV exports into bronze tables and return the payments and the registry table.
+
+    A missing file, another header or a value of the wrong type stops the
+    load and leaves the earlier bronze table in place.
+    """
+    sources = [(payments_csv, "instalment_payments", "bronze_payments"), (registry_csv, "applicants", "bronze_registry")]
+    frames = [(read_csv(spark, path, SCHEMAS[source]), table) for path, source, table in sources]
+    payments, registry = (publish(spark, df, f"{work_dir}/{table}") for df, table in frames)
+    return payments, registry
+
+
 def ingest_report(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> DataFrame:
     parts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -201,8 +213,7 @@ def build_clean_payments(run: Run) -> DataFrame:
 
 def build_clean_customers(run: Run) -> DataFrame:
     df = with_lineage(C.clean_customers(run.input("bronze_registry")), "applicants", run.processed_at)
-    expected = df.columns
-    return _publish_layer(run, "silver_customers", df, _schema(expected), Q.validate_customers)
+    return _publish_layer(run, "silver_customers", df, _schema(C.CUSTOMER_COLUMNS + C.CUSTOMER_DETAILS + LINEAGE), Q.validate_customers)
 
 
 def build_customer_behavior(run: Run) -> DataFrame:
@@ -225,9 +236,13 @@ def build_customer_indicators(run: Run) -> DataFrame:
         if n != n_behavior:
             raise PublishError(f"indicators have {n} rows, behavior has {n_behavior}")
 
+    def report(staged: DataFrame) -> DataFrame:
+        write_table(Q.batch_stamp(staged).coalesce(1), run.path("indicators_stamps"))
+        return Q.validate_indicators(staged, behavior)
+
     return _publish_layer(
-        run, "indicators", df, _all(_schema(df.columns), _unique("customer_id"), same_rows),
-        lambda t: Q.validate_indicators(t, behavior),
+        run, "indicators", df, _all(_schema(G.INDICATOR_COLUMNS + G.INDICATOR_DETAILS + STAMP), _unique("customer_id"), same_rows),
+        report,
     )
 
 

@@ -9,16 +9,18 @@ Catalyst.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycadence.functions import policy as P
+from paycadence.functions.expr import utc_date
 from paycadence.operators import approx as A
 from paycadence.operators import behavior as B
 from paycadence.operators import cleaning as C
 from paycadence.operators import decisions as D
+from paycadence.operators import followup as FU
 from paycadence.operators import history as H
 from paycadence.operators import indicators as G
 from paycadence.operators import postings as PO
@@ -266,6 +268,52 @@ def label_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def campaign_simulation(spark: SparkSession, base_dir: str) -> DataFrame:
+    L = Layers(spark, base_dir)
+    return M.campaign_simulation(L.recommendations_full, L.indicators_full)
+
+
+def shareable_indicators(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return M.shareable_indicators(Layers(spark, base_dir).indicators_full, k)
+
+
+def recommendation_changes(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, as_of: date = P.DEFAULT_AS_OF, previous_as_of: date | None = None
+) -> DataFrame:
+    """Recommendations of as_of against those of previous_as_of (the day before), which sees only invoice versions of its time.
+
+    Both runs read the same indicators, written once under work_dir.
+    """
+    previous_as_of = previous_as_of or as_of - timedelta(days=1)
+    new, old = Layers(spark, base_dir, as_of), Layers(spark, base_dir, previous_as_of)
+    new.indicators_full = old.indicators_full = _written(new.indicators_full, "recommendation-changes", work_dir)
+    old.raw_invoices = new.raw_invoices.where(utc_date("updated_at") <= F.lit(previous_as_of))
+    return M.recommendation_changes(old.recommendations_full, new.recommendations_full)
+
+
+# --- reminders sent --------------------------------------------------------------
+
+def customer_contact_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    L = Layers(spark, base_dir)
+    return FU.contact_history(L.sources.sent_reminders(), L.postings_once)
+
+
+def channel_effectiveness(spark: SparkSession, base_dir: str, as_of: date = P.DEFAULT_AS_OF) -> DataFrame:
+    L = Layers(spark, base_dir)
+    return FU.channel_effectiveness(L.sources.sent_reminders(), L.current_invoices, L.postings_once, as_of)
+
+
+def promise_to_pay_tracking(spark: SparkSession, base_dir: str, as_of: date = P.DEFAULT_AS_OF) -> DataFrame:
+    L = Layers(spark, base_dir)
+    return FU.promises_to_pay(L.sources.payer_notes(), L.current_invoices, L.postings_once, as_of)
+
+
+def overdue_followup(spark: SparkSession, base_dir: str, as_of: date = P.DEFAULT_AS_OF) -> DataFrame:
+    L = Layers(spark, base_dir)
+    status = PO.invoice_payment_status(L.current_invoices, L.postings_once)
+    return FU.overdue_followup(status, L.indicators_full, L.sources.sent_reminders(), L.sources.payer_notes(), as_of)
+
+
 # --- quality ---------------------------------------------------------------------
 
 def validate_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,6 +334,10 @@ def validate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.validate_customers(Layers(spark, base_dir).customers_full)
 
 
+def registry_value_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.registry_value_ranges(Layers(spark, base_dir).customers_full)
+
+
 def validate_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
     L = Layers(spark, base_dir)
     return Q.validate_behavior(L.behavior, L.customers_full)

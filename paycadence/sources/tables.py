@@ -69,11 +69,34 @@ POSTINGS_SCHEMA = T.StructType(
     ]
 )
 
+SENT_REMINDERS_SCHEMA = T.StructType(
+    [
+        T.StructField("send_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("invoice_id", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("priority", T.StringType()),
+        T.StructField("sent_at", T.TimestampType()),
+    ]
+)
+
+PAYER_NOTES_SCHEMA = T.StructType(
+    [
+        T.StructField("note_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("invoice_id", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+        T.StructField("note", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "instalment_payments": PAYMENTS_SCHEMA,
     "applicants": REGISTRY_SCHEMA,
     "open_invoices": INVOICES_SCHEMA,
     "payment_postings": POSTINGS_SCHEMA,
+    "sent_reminders": SENT_REMINDERS_SCHEMA,
+    "payer_notes": PAYER_NOTES_SCHEMA,
 }
 
 
@@ -128,14 +151,25 @@ def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(base_dir, name), SCHEMAS.get(name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",") -> DataFrame:
-    """Read a delimited text export with a header line; types from the schema when given."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Read a delimited text export exactly as written.
+
+    The file has a header line naming the schema's columns in order; an empty
+    field is null, a quoted empty field is empty text, and quotes within text
+    are doubled. Another header, or a value that doesn't fit its column's
+    type, raises when the rows are read. Text may hold line breaks, so a file
+    with text columns is read by one task: export large tables as a folder of
+    several files.
+    """
     if not path_exists(spark, path):
         raise MissingSourceError(f"source file not found: {path}")
-    reader = spark.read.option("header", True).option("sep", sep)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    return (
+        spark.read.schema(schema)
+        .options(header=True, sep=sep, mode="FAILFAST", enforceSchema=False, multiLine=has_text, lineSep="\n", escape='"')
+        .option("nullValue", "\u0001")  # any text that no field holds, or a quoted empty field would read as null
+        .csv(path)
+    )
 
 
 class Sources:
@@ -156,3 +190,9 @@ class Sources:
 
     def postings(self) -> DataFrame:
         return read_source(self.spark, self.base_dir, "payment_postings")
+
+    def sent_reminders(self) -> DataFrame:
+        return read_source(self.spark, self.base_dir, "sent_reminders")
+
+    def payer_notes(self) -> DataFrame:
+        return read_source(self.spark, self.base_dir, "payer_notes")

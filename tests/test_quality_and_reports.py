@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from paycadence.operators import quality as Q
@@ -211,3 +212,18 @@ def test_exact_percentiles_match_brute_force(spark):
         vals = sorted(v for k, v in data if k == g and v is not None)
         for q in qs:
             assert math.isclose(got[(g, q)], _interp(vals, q), rel_tol=1e-12, abs_tol=1e-12), (g, q)
+
+
+def test_suites_fail_on_missing_and_extra_columns(spark, sf001):
+    L = Layers(spark, sf001)
+    suites = [
+        (L.payments_full, Q.validate_payments),
+        (L.customers_full, Q.validate_customers),
+        (L.behavior, lambda df: Q.validate_behavior(df, L.customers_full)),
+        (L.indicators_full, lambda df: Q.validate_indicators(df, L.behavior)),
+    ]
+    for df, suite in suites:
+        assert suite(df.withColumn("processed_at", F.current_timestamp())).columns == ["check", "column", "violations"]
+        for drifted in (df.withColumn("more", F.lit(1)), df.drop("customer_id")):
+            with pytest.raises(Q.SchemaCheckError):
+                suite(drifted)
