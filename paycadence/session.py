@@ -15,11 +15,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stream state on the executors' disks instead of their heap
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs rely on (adaptive execution and skew-join splitting).
+    """Apply the runtime settings the jobs rely on (adaptive execution, skew-join splitting, stream state on disk).
 
     Results do not depend on the session time zone: calendar dates of
     timestamps are taken in UTC explicitly.

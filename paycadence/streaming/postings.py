@@ -17,16 +17,12 @@ expire it.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paycadence.functions.expr import money, utc_date
 from paycadence.functions.schema import schema as ddl
@@ -59,44 +55,6 @@ class StreamSource:
         return reader.parquet(folder)
 
 
-def land_in_arrival_order(
-    postings: DataFrame, folder: str, n_files: int, only: Sequence[int] | None = None
-) -> StreamSource:
-    """Write postings as n_files files in received_at order, one file per trigger.
-
-    Files are written one after another, so their modification times follow
-    arrival order and a file stream replays the feed as it arrived. ``only``
-    writes just the listed files, to land a feed in several steps.
-    """
-    bounds = postings.select(F.percentile_approx(F.unix_micros("received_at"), [i / n_files for i in range(1, n_files)], 1000)).first()[0]
-    edges = [None] + list(bounds or []) + [None]
-    us = F.unix_micros("received_at")
-    for i in range(n_files):
-        if only is not None and i not in only:
-            continue
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (us > F.lit(edges[i]))
-        if edges[i + 1] is not None:
-            cond = cond & (us <= F.lit(edges[i + 1]))
-        staging = f"{folder}/_staging/batch-{i:05d}"
-        postings.where(cond).coalesce(1).write.mode("overwrite").parquet(staging)
-        _move_single_file(postings.sparkSession, staging, f"{folder}/batch-{i:05d}.parquet")
-    return StreamSource(folder, "batch-*.parquet", max_files_per_trigger=1)
-
-
-def _move_single_file(spark: SparkSession, written_dir: str, target: str) -> None:
-    """Rename the one data file of a freshly written folder to target, so it lands whole."""
-    jvm = spark.sparkContext._jvm
-    src = jvm.org.apache.hadoop.fs.Path(written_dir)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = [st.getPath() for st in fs.listStatus(src) if st.getPath().getName().endswith(".parquet")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one data file in {written_dir}, found {len(parts)}")
-    fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target))
-    fs.delete(src, True)
-
-
 def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
@@ -262,74 +220,78 @@ def customer_last_payment(spark: SparkSession, source: StreamSource, run: Stream
 
 
 def daily_collections(spark: SparkSession, source: StreamSource, run: StreamRun) -> DataFrame:
-    """Daily amount and postings per method; distinct customers are kept as a set per day and method."""
+    """Daily amount and postings per method.
+
+    The state holds one row per day, method and customer, so that a busy day
+    is spread over many rows; they are summed up when the result is read.
+    """
     once = _once(spark, source, run)
+    keys = ["pay_date", "method", "customer_id"]
     out = (
         once.where(PO.lag_micros() <= F.lit(48 * PO.HOUR_MICROS))
-        .groupBy(utc_date("paid_at").alias("pay_date"), PO.normalized_method().alias("method"))
-        .agg(
-            F.count(F.lit(1)).alias("n_postings"),
-            F.sum(money("amount")).alias("_amount"),
-            F.collect_set("customer_id").alias("_customers"),
-        )
-        .select(
-            "pay_date", "method", "n_postings", F.round("_amount", 2).cast("double").alias("amount"),
-            F.size("_customers").cast("bigint").alias("n_customers"),
-        )
+        .groupBy(utc_date("paid_at").alias("pay_date"), PO.normalized_method().alias("method"), "customer_id")
+        .agg(F.count(F.lit(1)).alias("n_postings"), F.sum(money("amount")).cast("decimal(38,6)").alias("amount"))
     )
     _run(out, run.sink(), run.checkpoint(), "update")
-    schema = ddl("pay_date date, method string, n_postings bigint, amount double, n_customers bigint")
-    return latest_by_key(spark, run.sink(), schema, ["pay_date", "method"])
+    schema = ddl("pay_date date, method string, customer_id bigint, n_postings bigint, amount decimal(38,6)")
+    return latest_by_key(spark, run.sink(), schema, keys).groupBy("pay_date", "method").agg(
+        F.sum("n_postings").alias("n_postings"), F.round(F.sum("amount"), 2).cast("double").alias("amount"),
+        F.count("customer_id").alias("n_customers"),
+    )
 
 
 HOURLY = ddl("window_start timestamp, n_postings bigint, amount double, n_invoices bigint, last_received_at timestamp")
+HOURLY_PARTS = ddl(
+    "window_start timestamp, invoice_id string, n_postings bigint, amount decimal(38,6), last_received_at timestamp"
+)
+
+
+def _hours(spark: SparkSession, sink: str) -> DataFrame:
+    """Current hourly windows, summed up from their rows per invoice."""
+    return latest_by_key(spark, sink, HOURLY_PARTS, ["window_start", "invoice_id"]).groupBy("window_start").agg(
+        F.sum("n_postings").alias("n_postings"), F.round(F.sum("amount"), 2).cast("double").alias("amount"),
+        F.count("invoice_id").alias("n_invoices"), F.max("last_received_at").alias("last_received_at"),
+    )
 
 
 def hourly_collections(spark: SparkSession, source: StreamSource, run: StreamRun, max_lag_hours: int = 2) -> DataFrame:
     """Hourly volume of postings that arrived within max_lag_hours of payment, per UTC hour of payment.
 
-    The state keeps one row per hour window; every batch upserts the windows
-    it changed. A posting counts only if it arrives at most max_lag_hours
-    after payment, so once the feed's arrival clock (the latest received_at
-    consumed) passes a window's end by max_lag_hours, no later posting can
-    reach it: such windows are appended once to the ``emitted`` sink. The
-    window table is small (one row per hour), so the check reads it whole.
-    Returns the current table of all windows.
+    The state keeps one row per hour window and invoice, so that a busy hour
+    is spread over many rows; every batch upserts the rows it changed. A
+    posting counts only if it arrives at most max_lag_hours after payment, so
+    once the feed's arrival clock (the latest received_at consumed) passes a
+    window's end by max_lag_hours, no later posting can reach it: such windows
+    are appended once to the ``emitted`` sink. Returns the current table of
+    all windows.
     """
     once = _once(spark, source, run)
     out = (
         once.where(PO.lag_micros() <= F.lit(max_lag_hours * PO.HOUR_MICROS))
-        .groupBy(F.window("paid_at", "1 hour").start.alias("window_start"))
+        .groupBy(F.window("paid_at", "1 hour").alias("_window"), "invoice_id")
         .agg(
             F.count(F.lit(1)).alias("n_postings"),
-            F.sum(money("amount")).alias("_amount"),
-            F.collect_set("invoice_id").alias("_invoices"),
+            F.sum(money("amount")).cast("decimal(38,6)").alias("amount"),
             F.max("received_at").alias("last_received_at"),
         )
-        .select(
-            "window_start", "n_postings", F.round("_amount", 2).cast("double").alias("amount"),
-            F.size("_invoices").cast("bigint").alias("n_invoices"), "last_received_at",
-        )
+        .select(F.col("_window.start").alias("window_start"), "invoice_id", "n_postings", "amount", "last_received_at")
     )
     sink, emitted = run.sink(), run.sink("emitted")
     close_after_us = (1 + max_lag_hours) * PO.HOUR_MICROS
 
     def process(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        current = latest_by_key(spark, sink, HOURLY, ["window_start"])
-        clock = current.agg(F.max(F.unix_micros("last_received_at"))).first()[0]
+        clock = _sink_rows(spark, sink, HOURLY_PARTS).agg(F.max(F.unix_micros("last_received_at"))).first()[0]
         if clock is None:
             return
-        closed = current.where(F.unix_micros("window_start") + F.lit(close_after_us) < F.lit(clock))
-        if exists(spark, emitted):
-            before = spark.read.schema(T.StructType(HOURLY.fields + [T.StructField("batch_id", T.LongType())])).parquet(
-                emitted
-            ).where(F.col("batch_id") < batch_id)
-            closed = closed.join(before.select("window_start"), "window_start", "left_anti")
-        closed.write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")
+        closed = _hours(spark, sink).where(F.unix_micros("window_start") + F.lit(close_after_us) < F.lit(clock))
+        before = _sink_rows(spark, emitted, HOURLY).where(F.col("batch_id") < batch_id)
+        closed.join(before.select("window_start"), "window_start", "left_anti").write.mode("overwrite").parquet(
+            f"{emitted}/batch_id={batch_id}"
+        )
 
     _run(out, sink, run.checkpoint(), "update", writer=process)
-    return latest_by_key(spark, sink, HOURLY, ["window_start"]).drop("last_received_at")
+    return _hours(spark, sink).drop("last_received_at")
 
 
 def emitted_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -388,99 +350,47 @@ def unmatched_postings(
     return appended(spark, run.sink(), schema)
 
 
-# --- settlement: a custom stateful operator per invoice -------------------------------
+# --- settlement -----------------------------------------------------------------------
 
-SETTLE_IN = ["invoice_id", "customer_id", "inv_amount", "posting_id", "amount", "paid_us"]
-SETTLE_OUT = ddl(
-    "invoice_id string, customer_id bigint, amount double, paid_amount double, n_postings bigint, "
-    "settled_us bigint, overpaid double"
-)
-SETTLE_STATE = ddl("posting_ids array<bigint>, paid_us array<bigint>, cents array<bigint>")
+PAID = ddl("posting_id bigint, invoice_id string, amount double, paid_at timestamp")
 SETTLED = ddl(
     "invoice_id string, customer_id bigint, amount double, paid_amount double, n_postings bigint, "
     "settled_at timestamp, overpaid double"
 )
 
 
-def _cents(x: float) -> int:
-    return int(round(x * 100))
-
-
-def _settle(key, pdfs, state):
-    """Per invoice: remember each posting once and report when the running total reaches the amount.
-
-    Amounts are summed as whole cents, payment times are epoch microseconds.
+def settled_invoices(spark: SparkSession, source: StreamSource, run: StreamRun, current_invoices: DataFrame) -> DataFrame:
+    """Invoices whose postings, in payment order, reach the invoice amount.
+
+    Each batch stores its postings, settles the invoices they pay from all
+    stored postings of those invoices, and appends to the ``settled`` sink the
+    ones that had not been settled before: each invoice is emitted once, as it
+    stood then. The postings of all invoices are stored, so payments made
+    before an invoice is known count too. Returns every settled invoice as
+    the stored postings show it now, with later payments and late arrivals.
     """
-    if state.exists:
-        ids, paid_us, cents = (list(x) for x in state.get)
-    else:
-        ids, paid_us, cents = [], [], []
-    seen = set(ids)
-    inv = None
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            inv = row
-            if row.posting_id in seen:
-                continue
-            seen.add(row.posting_id)
-            ids.append(int(row.posting_id))
-            paid_us.append(int(row.paid_us))
-            cents.append(_cents(float(row.amount)))
-    state.update((ids, paid_us, cents))
-    if inv is None:
-        return
-    target = _cents(float(inv.inv_amount))
-    total, hit = 0, None
-    for i in sorted(range(len(ids)), key=lambda i: (paid_us[i], ids[i])):
-        total += cents[i]
-        if total >= target:
-            hit = paid_us[i]
-            break
-    customer = None if pd.isna(inv.customer_id) else int(inv.customer_id)
-    yield pd.DataFrame(
-        {
-            "invoice_id": [key[0]],
-            "customer_id": pd.array([customer], dtype="Int64"),
-            "amount": [float(inv.inv_amount)],
-            "paid_amount": [sum(cents) / 100.0],
-            "n_postings": [len(ids)],
-            "settled_us": pd.array([hit], dtype="Int64"),
-            "overpaid": [(sum(cents) - target) / 100.0],
-        }
-    )
+    inv = materialize(spark, current_invoices, run.sink("open_invoices"))
+    store, settled = run.sink(), run.sink("settled")
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.where(F.col("invoice_id").isNotNull()).select(*PAID.fieldNames()).write.mode("overwrite").parquet(
+            f"{store}/batch_id={batch_id}"
+        )
+        stored = _sink_rows(spark, store, PAID)
+        paid_now = stored.where(F.col("batch_id") == batch_id).select("invoice_id").distinct()
+        before = _sink_rows(spark, settled, SETTLED).where(F.col("batch_id") < batch_id).select("invoice_id")
+        open_now = paid_now.join(before, "invoice_id", "left_anti")
+        PO.settled_invoices(inv, stored.join(open_now, "invoice_id", "left_semi")).write.mode("overwrite").parquet(
+            f"{settled}/batch_id={batch_id}"
+        )
 
-def settled_invoices(spark: SparkSession, source: StreamSource, run: StreamRun, current_invoices: DataFrame) -> DataFrame:
-    """Invoices whose postings, in payment order, reach the invoice amount; emitted when they do.
+    _run(_once(spark, source, run), store, run.checkpoint(), "append", writer=process)
+    return PO.settled_invoices(inv, _sink_rows(spark, store, PAID))
 
-    Postings meet the current invoices in a stream-static join; per invoice a
-    state holds the postings seen (deduplicated there), so a late posting
-    with an earlier payment time moves the settlement moment correctly. An
-    invoice row is re-emitted whenever its postings change; only rows that
-    have reached the amount count as settled.
-    """
-    inv = materialize(
-        spark,
-        current_invoices.where(F.col("amount").isNotNull() & (F.col("amount") > 0)).select(
-            "invoice_id", "customer_id", F.col("amount").alias("inv_amount")
-        ),
-        run.sink("open_invoices"),
-    )
-    stream = _once(spark, source, run).where(F.col("invoice_id").isNotNull()).select(
-        "invoice_id", "posting_id", "amount", F.unix_micros("paid_at").alias("paid_us")
-    )
-    joined = stream.join(inv, "invoice_id").select(*SETTLE_IN)
-    # Ship the state function with the task instead of importing this package on executors.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    out = joined.groupBy("invoice_id").applyInPandasWithState(
-        _settle, SETTLE_OUT, SETTLE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    _run(out, run.sink(), run.checkpoint(), "update")
-    latest = latest_by_key(spark, run.sink(), SETTLE_OUT, ["invoice_id"])
-    return latest.where(F.col("settled_us").isNotNull()).select(
-        "invoice_id", "customer_id", "amount", "paid_amount", "n_postings",
-        F.timestamp_micros("settled_us").alias("settled_at"), "overpaid",
-    )
+
+def emitted_settlements(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Invoices as they stood when they became settled, each with the batch that emitted it."""
+    return _sink_rows(spark, run.sink("settled"), SETTLED)
 
 
 # --- double payments: band join against the stored postings ---------------------------
@@ -504,10 +414,9 @@ def double_payments(spark: SparkSession, source: StreamSource, run: StreamRun, m
         b = b.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r").withColumn(
             "pay_date", utc_date("paid_at")
         )
-        dates = [r[0] for r in b.select("pay_date").distinct().collect()]
-        if not dates:
+        lo, hi = b.agg(F.min("pay_date"), F.max("pay_date")).first()
+        if lo is None:
             return
-        lo, hi = min(dates), max(dates)
         if exists(spark, store):
             stored = (
                 spark.read.parquet(store)
@@ -520,7 +429,8 @@ def double_payments(spark: SparkSession, source: StreamSource, run: StreamRun, m
         new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id", "pay_date").parquet(store)
-        both = stored.unionByName(new)
+        # Only stored postings of an invoice and amount that the batch holds can pair with a new one
+        both = stored.join(new.select("invoice_id", "amount").distinct(), ["invoice_id", "amount"], "left_semi").unionByName(new)
         found = PO.double_payments(both, max_gap_seconds)
         new_ids = new.select(F.col("posting_id").alias("_id"))
         touched = found.join(new_ids, found.first_posting_id == new_ids._id, "left_semi").unionByName(
@@ -543,22 +453,28 @@ def suppress_paid_reminders(spark: SparkSession, source: StreamSource, run: Stre
     """Ready reminders whose invoice is not yet fully paid.
 
     ``ready`` holds customer_id, invoice_id, amount, final_priority and
-    final_channel of each ready recommendation. The stream keeps an exact
-    paid total per invoice of the queue (stream-static join, then a state
-    store aggregation); the queue is the ready rows whose paid total is below
-    the amount.
+    final_channel of each ready recommendation. The stream keeps an exact paid
+    total for every invoice, in the queue or not, so payments made before an
+    invoice joins the queue count too. Each batch writes the queue as it then
+    stands to the ``queue`` sink.
     """
     ready = materialize(spark, ready, run.sink("ready_queue"))
-    invoices = ready.select("invoice_id").distinct()
-    once = _once(spark, source, run).join(invoices, "invoice_id", "left_semi")
-    paid = once.groupBy("invoice_id").agg(F.sum(money("amount")).alias("_paid")).select(
-        "invoice_id", F.col("_paid").cast("decimal(38,6)").alias("paid")
-    )
-    _run(paid, run.sink(), run.checkpoint(), "update")
-    totals = latest_by_key(spark, run.sink(), ddl("invoice_id string, paid decimal(38,6)"), ["invoice_id"])
-    j = ready.join(totals, "invoice_id", "left")
-    paid_so_far = F.coalesce(F.col("paid"), F.lit(0).cast("decimal(38,6)"))
-    return j.where(F.col("amount").isNull() | (paid_so_far < money("amount"))).select(
-        "customer_id", "invoice_id", "amount", F.round(paid_so_far, 2).cast("double").alias("paid_so_far"),
-        "final_priority", "final_channel",
+    totals = ddl("invoice_id string, paid decimal(38,6)")
+    paid = _once(spark, source, run).where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(
+        F.sum(money("amount")).cast("decimal(38,6)").alias("paid")
     )
+
+    def queue() -> DataFrame:
+        j = ready.join(latest_by_key(spark, run.sink(), totals, ["invoice_id"]), "invoice_id", "left")
+        paid_so_far = F.coalesce(F.col("paid"), F.lit(0).cast("decimal(38,6)"))
+        return j.where(F.col("amount").isNull() | (paid_so_far < money("amount"))).select(
+            "customer_id", "invoice_id", "amount", F.round(paid_so_far, 2).cast("double").alias("paid_so_far"),
+            "final_priority", "final_channel",
+        )
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        _batch_writer(run.sink())(df, batch_id)
+        _batch_writer(run.sink("queue"))(queue(), batch_id)
+
+    _run(paid, run.sink(), run.checkpoint(), "update", writer=process)
+    return queue()

@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from paycadence.session import configure
+
 TABLES = ["instalment_payments", "applicants", "open_invoices", "payment_postings"]
 
 
@@ -26,9 +28,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
     )
-    session = builder.getOrCreate()
+    session = configure(builder.getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         try:

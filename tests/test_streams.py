@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
+from feeds import land_in_arrival_order
 from paycadence.operators import postings as PO
 from paycadence.plans import queries as Q
 from paycadence.plans.layers import Layers
@@ -26,7 +27,7 @@ def feed(request, spark):
     base = f"{data_root()}/{request.param}"
     L = Layers(spark, base)
     landing = run_dir(spark, "landing")
-    source = S.land_in_arrival_order(L.raw_postings, landing, 4)
+    source = land_in_arrival_order(L.raw_postings, landing, 4)
     return base, L, source
 
 
@@ -74,6 +75,25 @@ def test_settled_invoices_match_batch(spark, feed, scratch):
     same_rows(rows(out), rows(PO.settled_invoices(L.current_invoices, L.postings_once)))
 
 
+def test_an_invoice_is_emitted_once_when_settled(spark, scratch):
+    from paycadence.session import run_dir
+    from paycadence.sources.tables import INVOICES_SCHEMA, POSTINGS_SCHEMA
+
+    t0 = dt.datetime(2026, 2, 10, 9)
+    # Made up for this test: the second posting settles the invoice, the third arrives after that
+    inv = spark.createDataFrame([("INV-S", 1, dt.date(2026, 3, 3), 100.0, t0)], INVOICES_SCHEMA)
+    later = lambda h: t0 + dt.timedelta(hours=h)
+    postings = [(i, "INV-S", 1, 50.0, "pix", later(i), later(i), None) for i in (1, 2, 3)]
+    source = land_in_arrival_order(spark.createDataFrame(postings, POSTINGS_SCHEMA), run_dir(spark, "landing-settled"), 3)
+    # The invoice is unknown during the first run
+    first = S.StreamSource(source.folder, "batch-00000.parquet", max_files_per_trigger=1)
+    run = S.StreamRun(spark, scratch)
+    assert S.settled_invoices(spark, first, run, inv.limit(0)).count() == 0
+    now = S.settled_invoices(spark, source, run, inv).collect()
+    assert [(r.settled_at, r.paid_amount, r.overpaid) for r in now] == [(later(2), 150.0, 50.0)]
+    assert S.emitted_settlements(spark, run).count() == 1
+
+
 def test_suppressed_queue_drops_paid_invoices(spark, feed, scratch):
     base, L, source = feed
     out = Q.stream_suppress_paid_reminders(spark, base, scratch, source)
@@ -93,11 +113,11 @@ def test_restart_resumes_without_loss_or_double_count(spark, scratch):
     base = f"{data_root()}/sf0.01"
     L = Layers(spark, base)
     landing = run_dir(spark, "landing-steps")
-    S.land_in_arrival_order(L.raw_postings, landing, 4, only=[0, 1])
+    land_in_arrival_order(L.raw_postings, landing, 4, only=[0, 1])
     source = S.StreamSource(landing, "*.parquet", max_files_per_trigger=1)
     first = Q.stream_invoice_paid_totals(spark, base, scratch, source).count()
     assert first > 0
-    S.land_in_arrival_order(L.raw_postings, landing, 4, only=[2, 3])
+    land_in_arrival_order(L.raw_postings, landing, 4, only=[2, 3])
     again = Q.stream_invoice_paid_totals(spark, base, scratch, source)
     same_rows(rows(again), rows(PO.invoice_paid_totals(L.postings_once)))
 
@@ -122,7 +142,7 @@ def test_double_payments_on_built_rows(spark, scratch, tmp_path_factory):
     ]
     df = spark.createDataFrame(data, POSTINGS_SCHEMA)
     landing = run_dir(spark, "landing-pairs")
-    source = S.land_in_arrival_order(df, landing, 3)
+    source = land_in_arrival_order(df, landing, 3)
     out = S.double_payments(spark, source, S.StreamRun(spark, scratch))
     got = sorted((r.first_posting_id, r.second_posting_id, r.gap_seconds) for r in out.collect())
     assert got == [(1, 2, 240), (1, 3, 600), (2, 3, 360), (6, 7, 0)]
