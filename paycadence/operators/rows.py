@@ -11,18 +11,16 @@ CHUNK = 10_000
 def replicate(df: DataFrame, count_col: str, chunk: int = CHUNK) -> DataFrame:
     """Emit each row count_col times (rows with a count below 1 vanish).
 
-    Small counts are exploded in place. Large counts are first cut into
-    chunks that are spread over tasks by a round-robin shuffle, so a group
-    holding a large share of the data is not regenerated by one task.
+    Counts are cut into chunks that a round-robin shuffle spreads over tasks,
+    so a group holding a large share of the data is not regenerated by one
+    task.
     """
     n = F.col(count_col)
-    small = df.where((n >= 1) & (n <= chunk)).withColumn("_i", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_i")
-    big = (
-        df.where(n > chunk)
+    return (
+        df.where(n >= 1)
         .withColumn("_c", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("int"))))
         .withColumn("_size", F.least(F.lit(chunk), (n - F.col("_c") * chunk).cast("int")))
         .repartition(df.sparkSession.sparkContext.defaultParallelism)
         .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_size"))))
         .drop("_c", "_size", "_i")
     )
-    return small.unionByName(big)

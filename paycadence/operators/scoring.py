@@ -15,26 +15,27 @@ def weighted_risk_score(
     current_invoices: DataFrame,
     as_of: date = P.DEFAULT_AS_OF,
     half_life_days: float = 180.0,
-    cap_days_late: float = 90.0,
+    half_severe_days: float = 30.0,
     urgency_weight: float = 0.2,
 ) -> DataFrame:
     """Per customer with payments: a 0-100 score from weighted lateness and due-date urgency.
 
-    Each valid payment row weighs 2^(due_day / half_life) (due days are
-    negative offsets, so older rows weigh less) times log(1 + amount due).
-    Its severity is days late capped at cap_days_late, as a share of the cap;
-    an unpaid row counts as fully severe. The weighted mean severity is
-    blended with the urgency of the customer's nearest open invoice,
+    Each payment row with a due day weighs 2^(due_day / half_life) (due days
+    are negative offsets, so older rows weigh less) times log(1 + amount due);
+    a customer without such rows has no lateness. Severity grows with every
+    day late, from 0 to one half at half_severe_days and on towards 1; an
+    unpaid row counts as fully severe. The weighted mean severity is blended
+    with the urgency of the customer's nearest open invoice,
     1 / (1 + days to due), overdue counting 1.
     """
-    rows = payments_full.where(F.col("null_due_day") == 0)
+    dated = F.col("null_due_day") == 0
     age = F.least(F.col("due_day"), F.lit(0.0))
     w = F.pow(F.lit(2.0), age / F.lit(half_life_days)) * F.log1p(F.greatest(F.col("amount_due"), F.lit(0.0)))
     severity = F.when(F.col("timing_status") == "no_payment", F.lit(1.0)).otherwise(
-        F.least(F.col("days_late"), F.lit(cap_days_late)) / F.lit(cap_days_late)
+        F.col("days_late") / (F.col("days_late") + F.lit(half_severe_days))
     )
-    per = rows.groupBy("customer_id").agg(
-        F.sum(w * severity).alias("_ws"), F.sum(w).alias("_w"), F.count(F.lit(1)).alias("n_rows")
+    per = payments_full.groupBy("customer_id").agg(
+        F.sum(F.when(dated, w * severity)).alias("_ws"), F.sum(F.when(dated, w)).alias("_w"), F.count_if(dated).alias("n_rows")
     )
     inv = (
         current_invoices.where(F.col("customer_id").isNotNull())

@@ -19,7 +19,7 @@ def export_contact_batches(recommendations_full: DataFrame, out_dir: str) -> Dat
         "final_channel", "due_date", *BATCH_COLUMNS
     )
     (
-        ready.repartition("final_channel", "due_date")
+        ready.hint("rebalance", F.col("final_channel"), F.col("due_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("final_channel", "due_date")

@@ -436,10 +436,13 @@ def incremental_behavior_upsert(spark: SparkSession, base_dir: str, work_dir: st
 
 
 def export_contact_batches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sending batches, exported from recommendations that are written once and also counted there."""
+    from paycadence.plans.export import BATCH_COLUMNS
     from paycadence.plans.export import export_contact_batches as export
     from paycadence.session import run_dir
 
-    return export(Layers(spark, base_dir).recommendations_full, out_dir or run_dir(spark, "contact_batches"))
+    rows = Layers(spark, base_dir).recommendations_full.select("automation_status", "final_channel", "due_date", *BATCH_COLUMNS)
+    return export(_written(rows, "contact_rows", None), out_dir or run_dir(spark, "contact_batches"))
 
 
 def append_aligned_rows(spark: SparkSession, base_dir: str) -> DataFrame:

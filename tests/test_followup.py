@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paycadence.operators import followup as FU
 from paycadence.operators import reports as M
+from paycadence.operators.scoring import weighted_risk_score
 from paycadence.sources.tables import PAYER_NOTES_SCHEMA, SENT_REMINDERS_SCHEMA
 
 AS_OF = date(2026, 3, 2)
@@ -132,3 +133,12 @@ def test_value_ranges(spark):
     )
     got = {r[0]: tuple(r)[1:] for r in M.registry_value_ranges(df).collect()}
     assert len(got) == 6 and got["income"] == (1, -1.0, -1.0, 1) and got["age_years"] == (2, 20.0, 30.0, 0) and got["credit"] == (0, None, None, 0)
+
+
+def test_weighted_score_keeps_every_payer_and_every_day_late(spark, invoices):
+    schema = "customer_id bigint, null_due_day int, due_day double, amount_due double, days_late double, timing_status string"
+    df = spark.createDataFrame(
+        [(1, 0, -9.0, 10.0, 91.0, "late"), (2, 0, -9.0, 10.0, 900.0, "late"), (3, 1, 0.0, 10.0, 0.0, "on_time"), (4, 0, -9.0, 10.0, 30.0, "late")], schema
+    )
+    got = {r.customer_id: (r.n_rows, r.weighted_late_share) for r in weighted_risk_score(df, invoices).collect()}
+    assert got == {1: (1, 0.7521), 2: (1, 0.9677), 3: (0, 0.0), 4: (1, 0.5)}
