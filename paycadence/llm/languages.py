@@ -59,6 +59,9 @@ class LanguageModel:
         kind = np.array([int(f[0]) if f[0].isdigit() else 0 for f in self.index] or [0], int)[: len(self.index)]
         totals = np.array([seen[kind == k].sum(0) for k in range(LONGEST + 1)])
         self.logs = np.log(seen / totals[kind]) if len(seen) else seen
+        # Rows of word scores already worked out, kept from one batch of a task to the next
+        self.known: dict[str, int] = {}
+        self.table: list[np.ndarray] = []
 
     def word(self, word: str) -> np.ndarray:
         """Scores by language: of the word, or else the mean over its longest n-grams of which any is known."""
@@ -73,8 +76,6 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and its posterior probability under equal priors; ("und", 0) without a letter or a model."""
-        known: dict[str, int] = {}
-        table: list[np.ndarray] = []
         out = []
         for text in texts:
             words = LETTERS.findall(text.lower()) if text else []
@@ -84,13 +85,13 @@ class LanguageModel:
             total = np.zeros(len(self.langs))
             for start in range(0, len(words), CACHE):
                 part = words[start : start + CACHE]
-                if len(table) > CACHE:
-                    known, table = {}, []
-                for w in set(part).difference(known):
-                    known[w] = len(table)
-                    table.append(self.word(w))
+                if len(self.table) > CACHE:
+                    self.known, self.table = {}, []
+                for w in set(part).difference(self.known):
+                    self.known[w] = len(self.table)
+                    self.table.append(self.word(w))
                 n = Counter(part)
-                total += np.fromiter(n.values(), float, len(n)) @ np.array([table[known[w]] for w in n])
+                total += np.fromiter(n.values(), float, len(n)) @ np.array([self.table[self.known[w]] for w in n])
             odds = np.exp(total - total.max())
             best = int(total.argmax())
             out.append((self.langs[best], float(odds[best] / odds.sum())))
