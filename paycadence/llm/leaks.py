@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from paycadence.llm.common import as_bytes, rows_of
+from paycadence.llm.common import as_bytes, keep, rows_of
 
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 BLOCKS, WIDTH = 8, 8  # a fingerprint's 64 bits in blocks
@@ -111,12 +113,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, s
     Windows as long as an item get a SimHash over their word shingles. Hamming blocks find all items within max_bits,
     and the weighted Jaccard similarity of the shingles decides. At a similarity of 0.8 fingerprints differ in about 10
     of 64 bits, with a deviation of 3. Items shorter than a shingle are one shingle; blank and null items and texts match
-    nothing. Items go to every task, so a benchmark of more than max_items raises an error.
+    nothing. Items go to every task, so a benchmark of more than max_items is dealt by the hash of item_id into blocks of
+    about that size. All documents are searched for one block after another, and each block's finds are written.
     """
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct().limit(max_items + 1).collect()
-    if len(items) > max_items:
-        raise ValueError(f"the benchmark has more than {max_items} items; search it in parts")
-    index = BenchmarkIndex(sorted((r.item_id, r.text.encode()) for r in items), shingle, max_bits)
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    blocks = -(-items.count() // max_items)
+    if blocks <= 1:
+        return _search(docs, items, similarity, shingle, max_bits)
+    own = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    found = [keep(_search(docs, items.where(own == b), similarity, shingle, max_bits), "leaks") for b in range(blocks)]
+    return reduce(DataFrame.unionAll, found)
+
+
+def _search(docs: DataFrame, items: DataFrame, similarity: float, shingle: int, max_bits: int) -> DataFrame:
+    """The finds of items that fit into every task."""
+    index = BenchmarkIndex(sorted((r.item_id, r.text.encode()) for r in items.collect()), shingle, max_bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in rows_of(batches, "doc_id", "text"):
