@@ -111,6 +111,23 @@ def learn_languages(docs: DataFrame, max_docs: int = 20_000, max_features: int =
     return LanguageModel([tuple(r) for r in top.collect()])
 
 
+def fill_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """docs whose text holds a letter, row by row; a missing lang is filled in, or stays null if the model is empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.schema.names
+            texts, langs = batch.column(names.index("text")).to_pylist(), batch.column(names.index("lang")).to_pylist()
+            worded = [any(map(str.isalpha, t or "")) for t in texts]
+            missing = [i for i, lang in enumerate(langs) if lang is None and worded[i]]
+            for i, (lang, _) in zip(missing, model.predict([texts[i] for i in missing])):
+                langs[i] = None if lang == "und" else lang
+            columns = [pa.array(langs, pa.string()) if n == "lang" else batch.column(n) for n in names]
+            yield pa.record_batch(columns, names).filter(pa.array(worded, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every document; "und" with score 0 for null texts and those without a letter."""
 
