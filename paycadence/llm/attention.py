@@ -108,18 +108,21 @@ class AttentionModel:
                 second[n] += 0.01 * (a * a - second[n])
                 self.p[n] -= rate * (first[n] / (1 - 0.9**step)) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-8)
 
-    def score(self, x: np.ndarray, likely: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Natural log probability of each text. x: vectors of all words, each text led by its end mark; likely:
-        log probabilities by expert of the same words; ends: where each text ends in them."""
+    def score(self, x: np.ndarray, likely: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log probability of each word (0 for the leading end marks), and the experts' weights for it.
+
+        x: vectors of all words, each text led by its end mark; likely: log probabilities by expert of the same
+        words; ends: where each text ends in them."""
         begins = np.concatenate([[0], ends[:-1]])
         spans = [(b + s, b + s + f, e) for b, e in zip(begins.tolist(), ends.tolist()) for s, f in windows(e - b - 1)]
         start, fresh, end = np.array(spans).T
-        out = np.zeros(len(x))
+        out, shares = np.zeros(len(x)), np.zeros((len(x), likely.shape[1]), np.float32)
         for i in range(0, len(start), 256):
             at = start[i : i + 256, None] + np.arange(SPAN)
             used = (at >= fresh[i : i + 256, None]) & (at < end[i : i + 256, None] - 1)
             weights = self.forward(x[np.minimum(at, len(x) - 1)])["weights"][used]
+            shares[at[used] + 1] = weights
             log = likely[at[used] + 1]
             top = log.max(1)
             out[at[used] + 1] = np.log((weights * np.exp(log - top[:, None])).sum(1)) + top
-        return np.add.reduceat(out, begins)
+        return out, shares
