@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycadence.llm import hosts, languages, leaks, lines, mixing, neighbours, repeats, scoring, simhash, warc
+from paycadence.llm.collocations import mine_collocations
 from paycadence.llm.common import table
 
 
@@ -85,3 +86,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is text of 200 bytes or more that stands elsewhere too, and the digest of the rest."""
     found = repeats.remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_collocations(table(spark, folder, "documents").select("lang", "text"))
