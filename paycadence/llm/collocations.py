@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from paycadence.llm.common import as_bytes, keep, rows_of
 
 PIECE_END = b"."
 SEPARATORS = bytes.maketrans(b".,;:!?\n\v\f\r", PIECE_END * 10)
-HELD = 4_000_000  # places that a task holds at a time before it stores the largest block
+HELD = 2_000_000  # places that a task holds at a time before it stores the largest block
 RELATION = "lang string, block long, starts array<int>, phrases array<string>, n array<long>"
 
 
@@ -72,37 +73,39 @@ def block_row(lang: str, block: int, starts: np.ndarray, phrases: pa.Array, n: n
     return pa.record_batch(columns, ["lang", "block", "starts", "phrases", "n"])
 
 
-def count_phrases(relation: DataFrame, least: int) -> DataFrame:
-    """lang, phrase and n of the phrases that occur at least so often."""
-    rows = relation.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), "n")))
-    return rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+NONE = pa.Table.from_batches([block_row("", 0, np.zeros(0), pa.array([], pa.string()), np.zeros(0))])[:0]
+
+
+def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
+    """lang, phrase and n of the phrases that occur at least so often, once for each block (of) that lists them, with their place (at) in its list."""
+    listed = relation.select("lang", F.col("block").alias("of"), F.posexplode(F.arrays_zip(F.col("phrases").alias("phrase"), F.col("n").alias("here"))).alias("at", "row"))
+    group = Window.partitionBy("row.phrase", "lang")
+    return listed.select("lang", "row.phrase", F.sum("row.here").over(group).alias("n"), "of", "at").where(F.col("n") >= least)
 
 
 def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     """The relation of phrases one word longer, made of frequent phrases at adjacent places."""
-    names = relation.select("lang", "block", F.posexplode("phrases").alias("at", "phrase"))
-    known = names.join(frequent, ["lang", "phrase"], "left_semi").select(F.col("block").alias("of"), "at")
 
     def run(block: pa.Table, known: pa.Table) -> pa.Table:
         if not (block.num_rows and known.num_rows):
-            return pa.Table.from_batches([], block.schema)
-        row = {name: block[name][0] for name in block.column_names}
-        phrases, starts = row["phrases"].values, row["starts"].values.to_numpy()
+            return NONE
+        starts = block["starts"][0].values.to_numpy()
         # Frequent phrases are numbered anew; place -1 reads the last number, that of no phrase
-        chosen = np.sort(known["at"].to_numpy())
-        number = np.full(len(phrases) + 1, -1, np.int64)
-        number[chosen] = np.arange(len(chosen))
+        at, names = known["at"].to_numpy(), known["phrase"].combine_chunks()
+        number = np.full(max(starts.max(initial=0), at.max()) + 2, -1, np.int64)
+        number[at] = np.arange(len(at))
         starts = number[starts]
         joined = (starts[:-1] >= 0) & (starts[1:] >= 0)
-        pairs, which, n = np.unique(starts[:-1][joined] * len(chosen) + starts[1:][joined], return_inverse=True, return_counts=True)
-        longer = np.full(len(starts), -1)
+        pairs, which, n = np.unique(starts[:-1][joined] * len(at) + starts[1:][joined], return_inverse=True, return_counts=True)
+        longer = np.full(len(starts), -1, np.int32)
         longer[:-1][joined] = which
-        left = phrases.take(pa.array(chosen))
-        last = pc.replace_substring_regex(left, r"^.* ", "")
-        first, second = (pa.array(x) for x in np.divmod(pairs, len(chosen)))
-        return pa.Table.from_batches([block_row(row["lang"].as_py(), row["block"].as_py(), longer, pc.binary_join_element_wise(left.take(first), last.take(second), " "), n)])
+        first, second = (pa.array(x) for x in np.divmod(pairs, len(at)))
+        last = pc.replace_substring_regex(names, r"^.* ", "")
+        phrases = pc.binary_join_element_wise(names.take(first), last.take(second), " ")
+        return pa.Table.from_batches([block_row(block["lang"][0].as_py(), block["block"][0].as_py(), longer, phrases, n)])
 
-    return relation.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(run, RELATION)
+    known = frequent.select("of", "at", "phrase")
+    return relation.select("lang", "block", "starts").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(run, RELATION)
 
 
 def exact(column: str | Column) -> Column:
@@ -147,13 +150,13 @@ def mine_collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: i
     """
     relation = keep(word_occurrences(docs), "words")
     totals = relation.select("lang", F.aggregate("n", F.lit(0).cast("long"), lambda total, n: total + n).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
-    counts = candidates = keep(count_phrases(relation, least), "frequent-words")
-    frequent = counts
-    for length in range(2, longest + 1):
-        relation = keep(extend(relation, frequent), f"phrases-{length}")
-        frequent = keep(count_phrases(relation, least), f"frequent-phrases-{length}")
-        candidates = frequent if length == 2 else candidates.unionByName(frequent)
-        counts = counts.unionByName(frequent)
+    by_length = []
+    for length in range(1, longest + 1):
+        relation = keep(extend(relation, frequent), f"phrases-{length}") if by_length else relation
+        frequent = keep(frequent_phrases(relation, least), f"frequent-phrases-{length}")
+        by_length.append(frequent.select("lang", "phrase", "n").distinct())
+    counts = reduce(DataFrame.unionByName, by_length)
+    candidates = counts.where(F.col("phrase").contains(" "))
     best = drop_covered(score_phrases(counts, candidates), candidates)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
