@@ -46,17 +46,16 @@ def count_features(docs: DataFrame) -> DataFrame:
 class LanguageModel:
     """Log frequencies by language of words and n-grams."""
 
-    def __init__(self, counts: list[tuple[str, str, int]]) -> None:
-        self.langs = sorted({lang for lang, _, _ in counts})
-        row = {lang: i for i, lang in enumerate(self.langs)}
-        self.index: dict[str, int] = {}
-        for _, feature, _ in counts:
-            self.index.setdefault(feature, len(self.index))
+    def __init__(self, counts: pa.Table) -> None:
+        """counts: lang, feature and n, as count_features gives them."""
+        langs, features = (counts[name].combine_chunks().dictionary_encode() for name in ("lang", "feature"))
+        self.langs = sorted(langs.dictionary.to_pylist())
+        place = np.array([self.langs.index(lang) for lang in langs.dictionary.to_pylist()], int)
+        self.index: dict[str, int] = {feature: i for i, feature in enumerate(features.dictionary.to_pylist())}
         seen = np.full((len(self.index), len(self.langs)), 0.5)
-        for lang, feature, n in counts:
-            seen[self.index[feature], row[lang]] += n
-        # Words, and n-grams of each length, are distributions of their own
-        kind = np.array([int(f[0]) if f[0].isdigit() else 0 for f in self.index] or [0], int)[: len(self.index)]
+        seen[features.indices.to_numpy(), place[langs.indices.to_numpy()]] += counts["n"].to_numpy()
+        # Words, and n-grams of each length, are distributions of their own. No word begins with 0 to 9, but some do with other digits
+        kind = np.array([int(f[0]) if f[0] in "12345" else 0 for f in self.index], int)
         totals = np.array([seen[kind == k].sum(0) for k in range(LONGEST + 1)])
         self.logs = np.log(seen / totals[kind]) if len(seen) else seen
         # Rows of word scores already worked out, kept from one batch of a task to the next
@@ -108,7 +107,7 @@ def learn_languages(docs: DataFrame, max_docs: int = 20_000, max_features: int =
     share = min(1.0, max_docs / max(1, labelled.select("doc_id").count()))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     top = count_features(chosen).where("n > 1").orderBy(F.desc("n"), "feature", "lang").limit(max_features)
-    return LanguageModel([tuple(r) for r in top.collect()])
+    return LanguageModel(top.toArrow())
 
 
 def fill_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
