@@ -5,8 +5,9 @@ pieces of text are a place apart, so phrases never reach from one into the next.
 adjacent places merge into one of a phrase a word longer. Each length is counted over the whole corpus, and only
 occurrences of frequent phrases are extended further.
 
-A relation is stored in blocks of some million places in one language, each with the phrases in it and their counts.
-Counting and filtering thus move a phrase once for each block, never once for each occurrence, however common it is.
+A relation is stored in blocks of up to some million places in one language. Each block is a row that lists the phrases
+by number, and a row for each phrase in it with its number and count. Counting and filtering thus handle a phrase once
+for each block, never once for each occurrence, however common it is.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from paycadence.llm.common import as_bytes, keep, rows_of
 PIECE_END = b"."
 SEPARATORS = bytes.maketrans(b".,;:!?\n\v\f\r", PIECE_END * 10)
 HELD = 2_000_000  # places that a task holds at a time before it stores the largest block
-RELATION = "lang string, block long, starts array<int>, phrases array<string>, n array<long>"
+RELATION = "lang string, block long, starts array<int>, at int, phrase string, n long"
 
 
 def word_occurrences(docs: DataFrame) -> DataFrame:
@@ -39,14 +40,14 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
         sizes: dict[str, int] = {}
         stored = TaskContext.get().partitionId() << 32
 
-        def store(lang: str) -> pa.RecordBatch:
+        def store(lang: str) -> list[pa.RecordBatch]:
             nonlocal stored
             stored += 1
             # Number 0 is the end of a piece, and becomes -1: no phrase starts there
             starts = np.concatenate(places.pop(lang)) - 1
             words = pa.array(number.pop(lang), pa.binary())[1:].cast(pa.string())
             del sizes[lang]
-            return block_row(lang, stored, starts, words, np.bincount(starts[starts >= 0], minlength=len(words)))
+            return block_rows(lang, stored, starts, words, np.bincount(starts[starts >= 0], minlength=len(words)))
 
         for langs, texts in rows_of(batches, "lang", "text"):
             for lang, text in zip(langs.to_pylist(), as_bytes(texts)):
@@ -58,29 +59,40 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
                 places[lang].append(np.fromiter(map(number[lang].__getitem__, [*words, PIECE_END]), np.int32, len(words) + 1))
                 sizes[lang] += len(words) + 1
                 if sum(sizes.values()) > HELD:
-                    yield store(max(sizes, key=sizes.get))
+                    yield from store(max(sizes, key=sizes.get))
         for lang in list(sizes):
-            yield store(lang)
+            yield from store(lang)
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(run, RELATION)
 
 
-def block_row(lang: str, block: int, starts: np.ndarray, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-    def one(values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def block_rows(lang: str, block: int, starts: np.ndarray, phrases: pa.Array, n: np.ndarray) -> list[pa.RecordBatch]:
+    places = pa.ListArray.from_arrays(pa.array([0, len(starts)], pa.int32()), pa.array(starts, pa.int32()))
+    columns = [[places, None, None, None], [None, pa.array(np.arange(len(n)), pa.int32()), phrases, pa.array(n, pa.int64())]]
+    out = []
+    for size, own in ((1, columns[0]), (len(n), columns[1])):
+        filled = [pa.nulls(size, type) if c is None else c for c, type in zip(own, TYPES)]
+        out.append(pa.record_batch([pa.repeat(lang, size), pa.repeat(pa.scalar(block, pa.int64()), size), *filled], NAMES))
+    return out
 
-    columns = [pa.array([lang]), pa.array([block]), one(pa.array(starts, pa.int32())), one(phrases), one(pa.array(n, pa.int64()))]
-    return pa.record_batch(columns, ["lang", "block", "starts", "phrases", "n"])
 
-
-NONE = pa.Table.from_batches([block_row("", 0, np.zeros(0), pa.array([], pa.string()), np.zeros(0))])[:0]
+TYPES = pa.list_(pa.int32()), pa.int32(), pa.string(), pa.int64()
+NAMES = ["lang", "block", "starts", "at", "phrase", "n"]
 
 
 def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
-    """lang, phrase and n of the phrases that occur at least so often, once for each block (of) that lists them, with their place (at) in its list."""
-    listed = relation.select("lang", F.col("block").alias("of"), F.posexplode(F.arrays_zip(F.col("phrases").alias("phrase"), F.col("n").alias("here"))).alias("at", "row"))
-    group = Window.partitionBy("row.phrase", "lang")
-    return listed.select("lang", "row.phrase", F.sum("row.here").over(group).alias("n"), "of", "at").where(F.col("n") >= least)
+    """The rows of phrases (lang, block, at, phrase, n) that occur at least so often in the whole corpus.
+
+    Groups are counted by a hash of the phrase, so a rare phrase that shares one may stay; count_phrases leaves it out.
+    """
+    rows = relation.where("phrase is not null").select("lang", "block", "at", "phrase", "n", F.xxhash64("lang", "phrase").alias("_group"))
+    heavy = rows.groupBy("_group").agg(F.sum("n").alias("_n")).where(F.col("_n") >= least).select("_group")
+    return rows.join(heavy, "_group", "left_semi").drop("_group")
+
+
+def count_phrases(frequent: DataFrame, least: int) -> DataFrame:
+    """lang, phrase and n of the phrases that occur at least so often."""
+    return frequent.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -88,7 +100,7 @@ def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
 
     def run(block: pa.Table, known: pa.Table) -> pa.Table:
         if not (block.num_rows and known.num_rows):
-            return NONE
+            return pa.Table.from_batches([], block_rows("", 0, np.zeros(0), pa.array([], pa.string()), np.zeros(0))[0].schema)
         starts = block["starts"][0].values.to_numpy()
         # Frequent phrases are numbered anew; place -1 reads the last number, that of no phrase
         at, names = known["at"].to_numpy(), known["phrase"].combine_chunks()
@@ -102,10 +114,10 @@ def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
         first, second = (pa.array(x) for x in np.divmod(pairs, len(at)))
         last = pc.replace_substring_regex(names, r"^.* ", "")
         phrases = pc.binary_join_element_wise(names.take(first), last.take(second), " ")
-        return pa.Table.from_batches([block_row(block["lang"][0].as_py(), block["block"][0].as_py(), longer, phrases, n)])
+        return pa.Table.from_batches(block_rows(block["lang"][0].as_py(), block["block"][0].as_py(), longer, phrases, n))
 
-    known = frequent.select("of", "at", "phrase")
-    return relation.select("lang", "block", "starts").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(run, RELATION)
+    known = frequent.select(F.col("block").alias("of"), "at", "phrase")
+    return relation.where("starts is not null").select("lang", "block", "starts").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(run, RELATION)
 
 
 def exact(column: str | Column) -> Column:
@@ -149,12 +161,12 @@ def mine_collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: i
     score, then a, then the phrase in byte order, so reruns agree. Repeated rows count each time; an empty table gives none.
     """
     relation = keep(word_occurrences(docs), "words")
-    totals = relation.select("lang", F.aggregate("n", F.lit(0).cast("long"), lambda total, n: total + n).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = relation.groupBy("lang").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
     by_length = []
     for length in range(1, longest + 1):
         relation = keep(extend(relation, frequent), f"phrases-{length}") if by_length else relation
         frequent = keep(frequent_phrases(relation, least), f"frequent-phrases-{length}")
-        by_length.append(frequent.select("lang", "phrase", "n").distinct())
+        by_length.append(keep(count_phrases(frequent, least), f"phrase-counts-{length}"))
     counts = reduce(DataFrame.unionByName, by_length)
     candidates = counts.where(F.col("phrase").contains(" "))
     best = drop_covered(score_phrases(counts, candidates), candidates)
