@@ -87,6 +87,8 @@ def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
     """
     rows = relation.where("phrase is not null").select("lang", "block", "at", "phrase", "n", F.xxhash64("lang", "phrase").alias("_group"))
     heavy = rows.groupBy("_group").agg(F.sum("n").alias("_n")).where(F.col("_n") >= least).select("_group")
+    # Written first, so that Spark knows its size and moves the rows only if it is too large to send to every executor
+    heavy = keep(heavy, "frequent-groups")
     return rows.join(heavy, "_group", "left_semi").drop("_group")
 
 
