@@ -28,6 +28,8 @@ from paycadence.llm.common import as_bytes, keep, rows_of
 PIECE_END = b"."
 SEPARATORS = bytes.maketrans(b".,;:!?\n\v\f\r", PIECE_END * 10)
 HELD = 2_000_000  # places that a task holds at a time before it stores the largest block
+#: Settings that let Spark drop most rare phrases by a Bloom filter of at most 8 MB before it moves rows to join them
+RARE_FILTER = {"applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1GB", "expectedNumItems": "4000000", "numBits": "67108864"}
 RELATION = "lang string, block long, starts array<int>, at int, phrase string, n long"
 
 
@@ -86,10 +88,12 @@ def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
     Groups are counted by a hash of the phrase, so a rare phrase that shares one may stay; count_phrases leaves it out.
     """
     rows = relation.where("phrase is not null").select("lang", "block", "at", "phrase", "n", F.xxhash64("lang", "phrase").alias("_group"))
-    heavy = rows.groupBy("_group").agg(F.sum("n").alias("_n")).where(F.col("_n") >= least).select("_group")
-    # Written first, so that Spark knows its size and moves the rows only if it is too large to send to every executor
-    heavy = keep(heavy, "frequent-groups")
-    return rows.join(heavy, "_group", "left_semi").drop("_group")
+    groups = rows.groupBy("_group").agg(F.sum("n").alias("_n")).where(F.col("_n") >= least)
+    for name, value in RARE_FILTER.items():
+        relation.sparkSession.conf.set(f"spark.sql.optimizer.runtime.bloomFilter.{name}", value)
+    # Spark makes the Bloom filter from a stored table with a condition
+    heavy = keep(groups, "frequent-groups").where(F.col("_n") >= least)
+    return rows.join(heavy.select("_group"), "_group", "left_semi").drop("_group")
 
 
 def count_phrases(frequent: DataFrame, least: int) -> DataFrame:
