@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paycadence.functions.expr import parse_boolean
 
@@ -31,18 +30,6 @@ def conform_columns(df: DataFrame, spec: Mapping[str, Sequence[str]], dtype: Map
     return df.select(*keep, *out)
 
 
-def nan_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn NaN into null in floating columns, so comparisons treat it as missing."""
-    types = dict(df.dtypes)
-    return df.select(
-        *[
-            F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in columns and types[c] in ("double", "float")
-            else F.col(c)
-            for c in df.columns
-        ]
-    )
-
-
 def normalize_percent(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Coerce to numbers and put fractions on a 0-100 scale.
 
@@ -107,7 +94,3 @@ def select_existing(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Ordered projection that skips names the table does not have."""
     have = set(df.columns)
     return df.select(*[n for n in names if n in have])
-
-
-def schema_of(df: DataFrame) -> T.StructType:
-    return df.schema

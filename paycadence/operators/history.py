@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paycadence.functions.expr import money, pct, period_of_day, round2
 from paycadence.operators.behavior import behavior_by
+from paycadence.operators.frames import conform_columns, first_per_key, normalize_percent, select_existing
 
 RAW_PAYMENT_COLUMNS = [
     "SK_ID_CURR", "SK_ID_PREV", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT",
@@ -141,3 +142,25 @@ def risk_backtest(payments_full: DataFrame, cutoff: float = -365.0) -> DataFrame
         round2(pct("n_late_after", "n_valid_after")).alias("late_pct_after"),
         round2(pct("_any_late", "n_customers")).alias("pct_customers_late"),
     )
+
+
+#: Columns of a history extract that the decision rules read: always there, under one of these names
+HISTORY_NAMES = {
+    "late_pct": ["late_pct"], "avg_days_late": ["avg_days_late", "mean_days_late"], "max_days_late": ["max_days_late"],
+    "n_unpaid": ["n_unpaid"], "open_amount": ["open_amount"],
+}
+HISTORY_NAME_TYPES = {"late_pct": "double", "avg_days_late": "double", "max_days_late": "double", "n_unpaid": "bigint", "open_amount": "double"}
+#: Columns that are kept if the extract has them
+HISTORY_EXTRAS = ["n_rows", "n_late", "n_early", "n_on_time", "early_pct", "on_time_pct", "total_due", "total_paid"]
+
+
+def load_history_extract(extract: DataFrame) -> DataFrame:
+    """A customer history from another system in the layout of the decision rules, one row for each customer_id.
+
+    Missing columns of the rules are null, unknown ones are dropped, and shares given as fractions become percentages.
+    Of the rows of a repeated customer the one whose values sort first stays.
+    """
+    named = conform_columns(extract, HISTORY_NAMES, HISTORY_NAME_TYPES)
+    known = select_existing(named, ["customer_id", *HISTORY_NAMES, *HISTORY_EXTRAS])
+    shares = normalize_percent(known, [c for c in known.columns if c.endswith("_pct")])
+    return first_per_key(shares, "customer_id", [F.col(c) for c in shares.columns if c != "customer_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paycadence.functions import policy as P
-from paycadence.functions.expr import band_upper, first_match
+from paycadence.functions.expr import band_upper, first_match, format_money
 
 REMINDER_COLUMNS = [
     "invoice_id", "customer_id", "due_date", "amount", "days_to_due", "due_band", "risk_level",
@@ -127,3 +127,34 @@ def reminder_base(
     policy: P.ReminderPolicy = P.REMINDER,
 ) -> DataFrame:
     return reminder_base_full(indicators_full, invoices, as_of, policy).select(*REMINDER_COLUMNS)
+
+
+def channel_messages(recommendations: DataFrame, reminders: DataFrame) -> DataFrame:
+    """One reminder for each customer who may be reminded automatically, about all their eligible invoices.
+
+    The mobile text stays below 160 characters: only its amount and number of invoices vary.
+    """
+    ready = recommendations.where(F.col("automation_status") == "ready").select("customer_id", F.col("final_channel").alias("channel"))
+    owed = reminders.where((F.col("is_eligible") == 1) & (F.col("amount") > 0)).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_invoices"), (F.sum(F.round(F.col("amount") * 100, 0).cast("bigint")) / 100.0).alias("total_amount"),
+        F.min("due_date").alias("first_due_date"),
+    )
+    several = F.col("n_invoices") > 1
+    total, day = format_money("total_amount"), F.date_format("first_due_date", "dd/MM/yyyy")
+    number = F.format_string("%d", "n_invoices")
+    what = F.when(several, F.concat(number, F.lit(" faturas em aberto, total "), total, F.lit(", a primeira vence em "), day)).otherwise(
+        F.concat(F.lit("uma fatura de "), total, F.lit(" que vence em "), day)
+    )
+    short = F.concat(F.lit("Lembrete: você tem "), what, F.lit(". Já pagou? Ignore."))
+    letter = F.concat(
+        F.lit("Olá!\n\nLembramos que você tem "), what, F.lit(".\n\nSe você já pagou, pode ignorar esta mensagem. Em caso de dúvida, basta responder.\n\nObrigado!")
+    )
+    script = F.concat(
+        F.lit("Bom dia! Ligamos apenas para lembrar que você tem "), what, F.lit(". Se já pagou, pode ignorar este aviso. Podemos ajudar em algo?")
+    )
+    channel = F.col("channel")
+    subject = F.when(several, F.concat(F.lit("Suas próximas faturas: "), total)).otherwise(F.concat(F.lit("Sua fatura vence em "), day))
+    return ready.join(owed, "customer_id").select(
+        "customer_id", "channel", "n_invoices", "total_amount", "first_due_date", F.when(channel == "email", subject).alias("subject"),
+        first_match([(channel == "mobile", short), (channel == "email", letter)], script).alias("body"),
+    )

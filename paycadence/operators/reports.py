@@ -240,16 +240,20 @@ def top_late_customers(indicators: DataFrame, k: int = 20, metric: str = "max_da
 PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
-def income_percentiles(customers: DataFrame) -> DataFrame:
-    """Exact income percentiles overall and per income type."""
-    rows = customers.where(F.col("income").isNotNull()).select(
-        "income", F.inline(F.array(F.struct(F.col("income_type").alias("income_type")), F.struct(F.lit("all").alias("income_type"))))
-    )
+def income_counts(customers: DataFrame) -> DataFrame:
+    """How many registry rows of each income type, and of all, have each income."""
+    types = F.array(F.struct(F.col("income_type").alias("income_type")), F.struct(F.lit("all").alias("income_type")))
+    rows = customers.where(F.col("income").isNotNull()).select("income", F.inline(types))
+    return rows.groupBy("income_type", "income").agg(F.count(F.lit(1)).alias("n"))
+
+
+def income_percentiles(counts: DataFrame) -> DataFrame:
+    """Exact income percentiles overall and per income type, from income_counts."""
     names = ["p10", "p25", "median", "p75", "p90"]
-    stats = rows.groupBy("income_type").agg(
-        F.count(F.lit(1)).alias("n_customers"), F.avg("income").alias("mean_income"), F.max("income").alias("max_income")
+    stats = counts.groupBy("income_type").agg(
+        F.sum("n").alias("n_customers"), (F.sum(F.col("income") * F.col("n")) / F.sum("n")).alias("mean_income"), F.max("income").alias("max_income")
     )
-    pcts = _wide(exact_percentiles(rows, ["income_type"], "income", PERCENTILES), ["income_type"], names, PERCENTILES)
+    pcts = _wide(exact_percentiles(counts, ["income_type"], "income", PERCENTILES, weight="n"), ["income_type"], names, PERCENTILES)
     return stats.join(pcts, "income_type").select(
         "income_type", "n_customers", "mean_income", *names, "max_income"
     )

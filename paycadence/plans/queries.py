@@ -25,6 +25,7 @@ from paycadence.operators import history as H
 from paycadence.operators import indicators as G
 from paycadence.operators import postings as PO
 from paycadence.operators import quality as Q
+from paycadence.operators import receivables as RC
 from paycadence.operators import reminders as R
 from paycadence.operators import reports as M
 from paycadence.plans import pipeline
@@ -211,7 +212,8 @@ def default_rate_by_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def income_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.income_percentiles(Layers(spark, base_dir).customers_full)
+    """Percentiles from incomes counted once, so the registry is read once."""
+    return M.income_percentiles(_written(M.income_counts(Layers(spark, base_dir).customers_full), "income-counts", None))
 
 
 def approx_income_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -256,7 +258,11 @@ def customer_profile_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels counted from layers that are each written once and built on the one before."""
     L = Layers(spark, base_dir)
+    L.behavior_full = _written(L.behavior_full, "labelled-behavior", None)
+    L.indicators_full = _written(L.indicators_full, "labelled-indicators", None)
+    L.reminders_full = _written(L.reminders_full, "labelled-reminders", None)
     return M.label_value_counts(
         {
             "clean_payments": (L.payments_full, ["timing_status", "amount_status"]),
@@ -314,6 +320,53 @@ def overdue_followup(spark: SparkSession, base_dir: str, as_of: date = P.DEFAULT
     return FU.overdue_followup(status, L.indicators_full, L.sources.sent_reminders(), L.sources.payer_notes(), as_of)
 
 
+def channel_messages(spark: SparkSession, base_dir: str, as_of: date = P.DEFAULT_AS_OF) -> DataFrame:
+    """Reminders ready to send, from candidates written once, as recommendations are made from them too."""
+    L = Layers(spark, base_dir, as_of)
+    L.reminders_full = _written(L.reminders_full, "message-reminders", None)
+    return R.channel_messages(L.recommendations_full, L.reminders_full)
+
+
+# --- receivables -----------------------------------------------------------------
+
+def receivables_by_day(spark: SparkSession, base_dir: str, as_of: date = P.DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    L = Layers(spark, base_dir)
+    return RC.receivables_by_day(L.raw_invoices, L.postings_once, as_of, days)
+
+
+def allocate_suspense_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    L = Layers(spark, base_dir)
+    status = PO.invoice_payment_status(L.current_invoices, L.postings_once)
+    return RC.allocate_payments(PO.unmatched_postings(L.postings_once, L.raw_invoices), status)
+
+
+def collection_forecast(spark: SparkSession, base_dir: str, as_of: date = P.DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    L = Layers(spark, base_dir)
+    L.behavior_full = _written(L.behavior_full, "forecast-behavior", None)
+    status = PO.invoice_payment_status(L.current_invoices, L.postings_once)
+    return RC.collection_forecast(status, L.payments_full, L.behavior_full, as_of, days)
+
+
+def reminder_payment_curve(spark: SparkSession, base_dir: str, as_of: date = P.DEFAULT_AS_OF) -> DataFrame:
+    L = Layers(spark, base_dir)
+    return RC.reminder_payment_curve(L.sources.sent_reminders(), L.current_invoices, L.postings_once, L.behavior_full, as_of)
+
+
+def roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RC.roll_rates(Layers(spark, base_dir).raw_payments)
+
+
+def load_history_extract(extract: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """The loaded history, written to work_dir; how many repeated customer ids were collapsed goes to a table beside it."""
+    from paycadence.session import run_dir
+
+    folder = work_dir or run_dir(extract.sparkSession, "history-extract")
+    loaded = _written(H.load_history_extract(extract), "history", f"{folder}/history")
+    write_table(extract.agg(F.count(F.lit(1)).alias("n_rows")).crossJoin(loaded.agg(F.count(F.lit(1)).alias("n_customers"))).withColumn(
+        "n_collapsed", F.col("n_rows") - F.col("n_customers")), f"{folder}/collapsed")
+    return loaded
+
+
 # --- quality ---------------------------------------------------------------------
 
 def validate_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -343,9 +396,16 @@ def validate_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.validate_behavior(L.behavior, L.customers_full)
 
 
-def validate_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_indicators(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Checks of the indicators as they are stored; their first, last and number of processing times go to a table beside them."""
+    from paycadence.session import run_dir
+
+    folder = work_dir or run_dir(spark, "validate-indicators")
     L = Layers(spark, base_dir)
-    return Q.validate_indicators(L.indicators_full, L.behavior)
+    L.behavior_full = _written(L.behavior_full, "behavior", f"{folder}/behavior")
+    indicators = _written(L.indicators_full.withColumn("processed_at", F.current_timestamp()), "indicators", f"{folder}/indicators")
+    write_table(Q.batch_stamp(indicators), f"{folder}/processing_times")
+    return Q.validate_indicators(indicators, L.behavior)
 
 
 def validate_decision_input(spark: SparkSession, base_dir: str) -> DataFrame:
