@@ -198,8 +198,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 def latest_registry_row(customers: DataFrame) -> DataFrame:
     """One cleaned registry row per non-null customer id: the one with the largest income.
 
-    Rows still tied keep the one whose other attributes sort first, so the
-    choice is repeatable. The registry is shuffled once on customer_id, which
+    Ties go by credit, then age; of rows still tied any may stay. The registry is shuffled once on customer_id, which
     is also the join key downstream, so the join reuses that partitioning.
     """
     from pyspark.sql import Window

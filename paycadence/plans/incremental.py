@@ -11,6 +11,7 @@ and rewritten.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,20 +198,26 @@ def apply_invoice_batches(spark: SparkSession, table_path: str, batches: Sequenc
     )
 
 
-def file_batches(spark: SparkSession, base_dir: str, source: str, n: int) -> tuple[str, list[tuple[str, DataFrame]]]:
-    """Batches of a source table named by the file that holds them, its size and its time; n from each file.
-
-    Also returns a name for the table's history. It is that of the oldest file, so a table that gets more files
-    keeps its history, while one whose first file was written anew starts another.
-    """
+def file_batches(spark: SparkSession, base_dir: str, source: str, n: int) -> list[tuple[str, DataFrame]]:
+    """Batches of a source table named by the file that holds them, its size and its time; n from each file."""
     path = table_path(base_dir, source)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files = sorted((f.getModificationTime(), f.getPath().getName(), f.getLen(), f.getPath().toString()) for f in fs.listStatus(p) if f.getPath().getName()[0] not in "._")
     schema = read_source(spark, base_dir, source).schema
-    batches = [b for at, name, size, file in files for b in split_batches(spark.read.schema(schema).parquet(file), n, f"{name}:{size}:{at}")]
-    return "-".join(map(str, files[0][:3])) if files else "empty", batches
+    return [b for at, name, size, file in files for b in split_batches(spark.read.schema(schema).parquet(file), n, f"{name}:{size}:{at}")]
+
+
+def history_of(spark: SparkSession, path: str, batches: Sequence[tuple[str, DataFrame]]) -> str:
+    """The table under path made of nothing but these batches, or a new one.
+
+    New files thus extend a table's history. A file written anew, merged with others or gone starts it again, as the
+    rows that it brought can no longer be told apart.
+    """
+    names = {name for name, _ in batches}
+    tables = (f"{path}/history-{i}" for i in count())
+    return next(t for t in tables if ChangeLog(spark, t, ["customer_id"]).applied().keys() <= names)
 
 
 def split_batches(df: DataFrame, n: int, prefix: str) -> list[tuple[str, DataFrame]]:

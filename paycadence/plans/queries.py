@@ -478,17 +478,17 @@ def _upsert_current_invoices(spark: SparkSession, base_dir: str, work_dir: str |
     from paycadence.session import run_dir
 
     path = work_dir or run_dir(spark, "current_invoices")
-    return apply_invoice_batches(spark, path, file_batches(spark, base_dir, "open_invoices", n_batches)[1])
+    return apply_invoice_batches(spark, path, file_batches(spark, base_dir, "open_invoices", n_batches))
 
 
 def incremental_behavior_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """Behavior kept current by merging payment batches; equals the full recomputation."""
-    from paycadence.plans.incremental import apply_payment_batches, file_batches
+    from paycadence.plans.incremental import apply_payment_batches, file_batches, history_of
     from paycadence.session import run_dir
 
     path = work_dir or run_dir(spark, "behavior_incremental")
-    history, batches = file_batches(spark, base_dir, "instalment_payments", n_batches)
-    out = apply_payment_batches(spark, f"{path}/{history}", batches)
+    batches = file_batches(spark, base_dir, "instalment_payments", n_batches)
+    out = apply_payment_batches(spark, history_of(spark, path, batches), batches)
     return out.select(
         "customer_id", "n_rows", "n_valid", "n_late", "late_pct", "avg_days_late", "max_days_late", "total_due",
         "total_paid", "payment_profile", "risk_level",
@@ -547,6 +547,8 @@ def default_risk_model(spark: SparkSession, base_dir: str, work_dir: str | None
 
     L = Layers(spark, base_dir)
     path = work_dir or run_dir(spark, "default_risk_model")
+    # Indicators and features then come from the same registry row of each customer
+    L.customers_full = _written(C.latest_registry_row(L.customers_full), "chosen-registry", f"{path}/registry")
     scored, trained = fit(L.indicators_full, L.customers_full, table=f"{path}/rows")
     _save_model(spark, trained, path)
     return scored

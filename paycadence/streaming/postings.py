@@ -172,13 +172,20 @@ def deduped_feed(spark: SparkSession, source: StreamSource, run: StreamRun) -> S
 
 def _once(spark: SparkSession, source: StreamSource, run: StreamRun) -> DataFrame:
     """Each posting once, as a stream, from the deduplicated feed."""
-    feed = deduped_feed(spark, source, run)
+    return _first_landings(spark, deduped_feed(spark, source, run))
+
+
+def _first_landings(spark: SparkSession, feed: StreamSource) -> DataFrame:
     stream = spark.readStream.schema(DEDUPED).option("pathGlobFilter", feed.pattern).parquet(feed.folder)
     return stream.drop("n_deliveries", "batch_id").dropDuplicates(["posting_id"])
 
 
 def dedupe_postings(spark: SparkSession, source: StreamSource, run: StreamRun) -> DataFrame:
-    """Each posting once: its first-received copy and the number of deliveries."""
+    """Each posting once: its first-received copy and the number of deliveries.
+
+    The ``postings`` sink gets each posting once, when it first arrives. The
+    number of deliveries still grows after that, so it is only in the result.
+    """
     feed = deduped_feed(spark, source, run)
     schema = ddl(
         "posting_id bigint, invoice_id string, customer_id bigint, amount double, method string, "
@@ -186,6 +193,7 @@ def dedupe_postings(spark: SparkSession, source: StreamSource, run: StreamRun) -
     )
     if not exists(spark, feed.folder):
         return spark.createDataFrame([], schema)
+    _run(_first_landings(spark, feed), run.sink("postings"), run.checkpoint("postings"), "append")
     rows = spark.read.schema(DEDUPED).option("pathGlobFilter", feed.pattern).parquet(feed.folder)
     others = [c for c in schema.fieldNames() if c != "posting_id"]
     latest = F.max_by(F.struct(*others), F.col("batch_id"))
@@ -302,9 +310,10 @@ def emitted_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
 def watermark_windows(spark: SparkSession, source: StreamSource, run: StreamRun, delay: str = "2 hours") -> DataFrame:
     """Hourly windows of payment time, each emitted once when the watermark passes its end.
 
-    The watermark trails the largest payment time seen by ``delay``; a
-    posting whose payment time is already behind it is dropped, as its
-    window has been emitted. Redeliveries are dropped within the same
+    The watermark trails the largest payment time seen by ``delay``, and
+    moves between batches. A posting whose payment time was behind it a batch
+    ago is dropped; one that arrives right after it moved may still count.
+    Redeliveries are dropped within the same
     watermark, so their state is bounded too.
     """
     stream = source.read(spark).withWatermark("paid_at", delay).dropDuplicatesWithinWatermark(["posting_id"])

@@ -227,3 +227,36 @@ def test_suites_fail_on_missing_and_extra_columns(spark, sf001):
         for drifted in (df.withColumn("more", F.lit(1)), df.drop("customer_id")):
             with pytest.raises(Q.SchemaCheckError):
                 suite(drifted)
+
+
+def test_ready_queue_by_hand(spark):
+    rows = [(1, "ready", "low", 1), (2, "ready", "high", 5), (3, "ready", "high", None), (4, "blocked", "blocked", 0), (5, "ready", "high", 5), (6, "ready", "medium", 2)]
+    df = spark.createDataFrame(rows, "customer_id bigint, automation_status string, final_priority string, days_to_due int").withColumns(
+        {c: F.lit("x") for c in ("invoice_id", "risk_level", "final_channel", "final_action", "message")}
+    )
+    assert [(r.position, r.customer_id) for r in M.ready_work_queue(df, 4).collect()] == [(1, 2), (2, 5), (3, 3), (4, 6)]
+
+
+def test_stored_columns_are_listed(spark):
+    tables = {"a": spark.createDataFrame([(1, "x"), (2, None)], "id bigint, Name string"), "b": spark.createDataFrame([], "at date")}
+    assert sorted(map(tuple, Q.validate_bronze(tables).collect())) == [("a", 1, "id", "bigint", 2), ("a", 2, "Name", "string", 2), ("b", 1, "at", "date", 0)]
+
+
+def test_column_names_that_break_the_rule_raise(spark):
+    Q.check_names(spark.createDataFrame([], "good_name1 int"))
+    with pytest.raises(Q.SchemaCheckError, match="Bad name"):
+        Q.check_names(spark.createDataFrame([], "good int, `Bad name` int"))
+
+
+def test_lineage_counts_by_hand(spark):
+    stamped = lambda rows: spark.createDataFrame(rows, "source string, processed_at string")
+    got = Q.lineage_counts({"a": stamped([("x", "1"), ("x", "1"), ("y", "1")]), "b": stamped([("x", "2")])})
+    assert sorted(map(tuple, got.collect())) == [("a", "x", "1", 2), ("a", "y", "1", 1), ("b", "x", "2", 1)]
+
+
+def test_indicator_validation_reports_processing_times(spark, sf001, scratch):
+    from paycadence.plans import queries
+
+    assert queries.validate_indicators(spark, sf001, scratch).where("check != 'row_difference' and violations > 0").count() == 0
+    times = spark.read.parquet(f"{scratch}/processing_times").first()
+    assert times.n_stamps == 1 and times.first_processed_at == times.last_processed_at is not None

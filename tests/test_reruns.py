@@ -56,6 +56,18 @@ def test_upserts_take_in_new_files(spark, sf001, scratch):
     assert half < whole == raw.count()
 
 
+def test_upserts_start_again_when_files_change(spark, sf001, scratch):
+    raw = read_source(spark, sf001, "instalment_payments")
+    path = table_path(scratch, "instalment_payments")
+    upserted = lambda: queries.incremental_behavior_upsert(spark, scratch, f"{scratch}/run", n_batches=1).agg(F.sum("n_rows")).first()[0]
+    raw.limit(600).coalesce(1).write.parquet(path)
+    assert upserted() == 600
+    raw.limit(500).repartition(2).write.mode("overwrite").parquet(path)
+    assert upserted() == 500
+    raw.limit(500).coalesce(1).write.mode("overwrite").parquet(path)
+    assert upserted() == upserted() == 500
+
+
 def test_a_failing_report_keeps_the_published_table(spark, sf001, scratch):
     run = pipeline.open_run(spark, sf001, scratch)
     write_table(spark.range(3), run.path("t"))

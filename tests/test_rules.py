@@ -14,7 +14,7 @@ from paycadence.operators import decisions as D
 from paycadence.operators import indicators as G
 from paycadence.operators import reminders as R
 from paycadence.operators.frames import append_aligned, conform_columns, normalize_percent
-from paycadence.sources.tables import PAYMENTS_SCHEMA, REGISTRY_SCHEMA
+from paycadence.sources.tables import INVOICES_SCHEMA, PAYMENTS_SCHEMA, REGISTRY_SCHEMA
 
 
 def payments(spark, rows):
@@ -189,34 +189,26 @@ def test_append_aligned_fills_and_drops(spark):
 
 
 def reminder(spark, **over):
-    """One reminder candidate with carried indicator columns.
+    """The reminder candidate of one customer, from raw rows made up for the test.
 
-    Made up for the test: of 20 instalments one is unpaid and a quarter came late, by 9 days on average.
+    Of five instalments, all paid in full, one came 12 days late: a late rate of 20 %, so medium risk. The registry
+    knows a mobile phone. The invoice falls due three days after the reference day.
     """
-    row = dict(
-        customer_id=41, invoice_id="A-7", due_date=dt.date(2026, 3, 5), amount=125.5, days_to_due=3,
-        risk_level="medium", payment_profile="low_delay", contact_channel="whatsapp",
-        contact_action="standard_reminder", business_group="priority", is_registered=1, is_eligible=1,
-        is_prioritized=1, late_pct=25.0, avg_days_late=9.0, max_days_late=21.0, n_rows=20, n_valid=19,
-        total_due=2510.0, total_paid=2384.5,
-    )
-    row.update(over)
-    schema = (
-        "customer_id bigint, invoice_id string, due_date date, amount double, days_to_due int, risk_level string, "
-        "payment_profile string, contact_channel string, contact_action string, business_group string, "
-        "is_registered int, is_eligible int, is_prioritized int, late_pct double, avg_days_late double, "
-        "max_days_late double, n_rows bigint, n_valid bigint, total_due double, total_paid double"
-    )
-    return spark.createDataFrame([row], schema)
+    raw = payments(spark, [(5, 50, due, due + late, 200.0, 200.0) for due, late in ((-150.0, 0), (-120.0, 0), (-90.0, 12), (-60.0, 0), (-30.0, 0))])
+    registry = spark.createDataFrame([{"SK_ID_CURR": 5, "FLAG_MOBIL": 1}], REGISTRY_SCHEMA)
+    invoices = spark.createDataFrame([("INV-5", 5, dt.date(2026, 3, 5), 80.0, dt.datetime(2026, 2, 20))], INVOICES_SCHEMA)
+    behavior = B.behavior_by(C.clean_payments_full(raw), ["customer_id"])
+    df = R.reminder_base_full(G.customer_indicators_full(behavior, C.clean_customers(registry)), invoices)
+    return df.withColumns({name: F.lit(value).cast(df.schema[name].dataType) for name, value in over.items()}) if over else df
 
 
 def test_worked_case_ready_to_send(spark):
     r = D.recommend(D.decide(reminder(spark), "full"), escalate=True).first()
-    assert (r.history_profile, r.severity, r.is_blocked, r.base_priority) == ("delinquent", "high", False, "medium_high")
+    assert (r.history_profile, r.severity, r.is_blocked, r.base_priority) == ("recurrent_late", "high", False, "medium_high")
     assert (r.block_reason, r.final_priority, r.final_action, r.automation_status) == (
         "not_applicable", "medium_high", "preventive_reminder", "ready"
     )
-    assert r.final_channel == "whatsapp" and r.needs_review is False and "whatsapp" in r.message
+    assert r.final_channel == "mobile" and r.needs_review is False and "mobile" in r.message
 
 
 def test_worked_case_unregistered(spark):
@@ -236,8 +228,7 @@ def test_worked_case_unknown_risk(spark):
 
 @pytest.mark.parametrize("late_pct,expected", [(39.99, "low"), (40.0, "medium_high")])
 def test_late_rate_escalation(spark, late_pct, expected):
-    row = reminder(spark, late_pct=late_pct, days_to_due=7, risk_level="low", is_prioritized=0, n_valid=20,
-                   total_paid=2510.0, avg_days_late=0.0, max_days_late=0.0)
+    row = reminder(spark, late_pct=late_pct, days_to_due=7, risk_level="low", is_prioritized=0, avg_days_late=0.0, max_days_late=0.0)
     r = D.recommend(D.decide(row, "full"), escalate=True).first()
     assert r.base_priority == "low" and r.final_priority == expected
 

@@ -37,6 +37,25 @@ def test_dedupe_matches_batch(spark, feed, scratch):
     same_rows(rows(out.select(*PO.dedupe_postings(L.raw_postings).columns)), rows(PO.dedupe_postings(L.raw_postings)))
 
 
+def test_each_posting_is_written_once(spark, feed, scratch):
+    base, L, source = feed
+    total = Q.stream_dedupe_postings(spark, base, scratch, source).count()
+    sink = spark.read.parquet(f"{scratch}/postings")
+    assert sink.count() == sink.select("posting_id").distinct().count() == total > 0
+
+
+def test_postings_behind_the_watermark_are_dropped(spark, scratch):
+    from paycadence.session import run_dir
+    from paycadence.sources.tables import POSTINGS_SCHEMA
+
+    # Made up for this test: one posting a batch; the last but one comes two days after its hour has been emitted
+    paid = [dt.datetime(2026, 2, day, hour) for day, hour in ((10, 12), (12, 12), (12, 13), (10, 15), (14, 9), (14, 10))]
+    rows = [(i, "INV", 1, 5.0, "pix", at, dt.datetime(2026, 2, 15, i), None) for i, at in enumerate(paid)]
+    source = land_in_arrival_order(spark.createDataFrame(rows, POSTINGS_SCHEMA), run_dir(spark, "landing-late"), 6)
+    windows = S.watermark_windows(spark, source, S.StreamRun(spark, scratch))
+    assert sorted(r.window_start for r in windows.collect()) == [paid[0], paid[1], paid[2]]
+
+
 def test_paid_totals_match_batch(spark, feed, scratch):
     base, L, source = feed
     out = Q.stream_invoice_paid_totals(spark, base, scratch, source)
