@@ -8,6 +8,7 @@ customers are always held out and the same inputs give the same scores.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,8 +18,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paycadence.functions.expr import stable_hash
+from paycadence.functions.expr import stable_hash, utc_date
 from paycadence.operators.behavior import behavior_by
+from paycadence.operators.followup import sent_once
+from paycadence.operators.postings import cents, settled_invoices
 
 REGISTRY_FEATURES = [
     "income", "credit", "annuity", "goods_price", "age_years", "employment_years", "credit_income_ratio",
@@ -66,7 +69,9 @@ def _auc(scored: DataFrame, score: str, label: str) -> float | None:
     return float(ev.evaluate(scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))))
 
 
-def fit_score(rows: DataFrame, features: list[str], label: str, table: str | None = None) -> tuple[DataFrame, TrainedModel]:
+def fit_score(
+    rows: DataFrame, features: list[str], label: str, table: str | None = None, keys: tuple[str, ...] = ("customer_id",)
+) -> tuple[DataFrame, TrainedModel]:
     """Train on labelled rows outside the hold-out and score every row.
 
     With ``table`` the feature rows are written there first, so the passes
@@ -74,7 +79,7 @@ def fit_score(rows: DataFrame, features: list[str], label: str, table: str | Non
     re-running the plan that built the rows.
     """
     data = rows.select(
-        "customer_id", *[F.col(c).cast("double").alias(c) for c in features],
+        *keys, *[F.col(c).cast("double").alias(c) for c in features],
         F.col(label).cast("double").alias(label), holdout_flag().alias("in_holdout"),
     )
     if table is not None:
@@ -137,3 +142,82 @@ def late_payment_model(payments_full: DataFrame, customers_full: DataFrame, cuto
     rule_auc = _auc(hold.withColumn("_rule", F.col("late_pct")), "_rule", "label")
     out = scored.select("customer_id", F.col("score").alias("p_late"), (F.col("label") == 1).alias("label"), "in_holdout")
     return out, trained, rule_auc
+
+
+# --- response to reminders ---------------------------------------------------------
+
+CHANNELS = {"email": ["has_email"], "mobile": ["has_reachable_mobile", "has_mobile"], "phone": ["has_phone"]}
+#: Full days between a reminder and the due date that have a weight of their own; others count by their number
+DUE_DAYS = range(-3, 8)
+CUSTOMER_FEATURES = [*BEHAVIOR_FEATURES, "income", "credit", "annuity", "age_years", "ext_score_1", "ext_score_2", "ext_score_3"]
+RESPONSE_FEATURES = [
+    *(f"by_{c}" for c in CHANNELS), "days_to_due", *(f"due_in_{d}".replace("-", "minus_") for d in DUE_DAYS), "owed", "paid_share", "n_reminded", *CUSTOMER_FEATURES,
+]
+RESPONSE_DAYS = 7
+
+
+def response_features(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """rows (customer_id, channel, days_to_due, owed, paid_share, n_reminded) with all features of the response model."""
+    own = {f"by_{c}": F.coalesce(F.col("channel") == c, F.lit(False)).cast("double") for c in CHANNELS}
+    own |= {f"due_in_{d}".replace("-", "minus_"): F.coalesce(F.col("days_to_due") == d, F.lit(False)).cast("double") for d in DUE_DAYS}
+    return rows.withColumns(own).join(customers.select("customer_id", *CUSTOMER_FEATURES), "customer_id", "left")
+
+
+def known_at(moments: DataFrame, invoices: DataFrame, once: DataFrame, reminders: DataFrame) -> DataFrame:
+    """moments (id, invoice_id, at) with due_date, owed, paid_share and n_reminded of the invoice as they were known then."""
+    none = F.lit(None)
+    version = F.struct("updated_at", "due_date", "amount")
+    events = (
+        invoices.select("invoice_id", F.col("updated_at").alias("_when"), version.alias("_version"), none.cast("bigint").alias("_paid"), F.lit(0).alias("_sent"))
+        .unionByName(once.select("invoice_id", F.col("received_at").alias("_when"), none.alias("_version"), cents().alias("_paid"), F.lit(0).alias("_sent")))
+        .unionByName(sent_once(reminders).select("invoice_id", F.col("sent_at").alias("_when"), none.alias("_version"), none.cast("bigint").alias("_paid"), F.lit(1).alias("_sent")))
+    )
+    past = moments.join(events, "invoice_id").where(F.col("_when") < F.col("at")).groupBy("id").agg(
+        F.max("_version").alias("_v"), F.coalesce(F.sum("_paid"), F.lit(0)).alias("_paid"), F.sum("_sent").alias("n_reminded")
+    )
+    return moments.join(past, "id", "left").select(
+        *moments.columns, "_v.due_date", F.col("_v.amount").alias("owed"), F.try_divide(F.col("_paid") / 100.0, F.col("_v.amount")).alias("paid_share"), "n_reminded"
+    )
+
+
+def reminder_response_rows(
+    reminders: DataFrame, invoices: DataFrame, current_invoices: DataFrame, once: DataFrame, customers: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Reminders about invoices unpaid at the time, what was known then, and whether payment followed within a week."""
+    owed = current_invoices.where(F.col("amount") > 0)
+    settled = settled_invoices(owed, once).select("invoice_id", "settled_at")
+    week = F.expr(f"INTERVAL {RESPONSE_DAYS} DAYS")
+    sent = (
+        sent_once(reminders).where(F.col("sent_at") + week <= F.lit(as_of)).join(owed.select("invoice_id"), "invoice_id", "left_semi")
+        .join(settled, "invoice_id", "left").where(F.col("settled_at").isNull() | (F.col("settled_at") > F.col("sent_at")))
+        .select("invoice_id", F.col("send_id").alias("id"), F.col("sent_at").alias("at"), F.coalesce("customer_id", F.lit(-1)).alias("customer_id"), "channel",
+                F.coalesce(F.col("settled_at") <= F.col("sent_at") + week, F.lit(False)).alias("label"))
+    )
+    known = known_at(sent, invoices, once, reminders).withColumn("days_to_due", F.datediff("due_date", utc_date("at")))
+    return response_features(known, customers).withColumnRenamed("id", "send_id")
+
+
+def plan_reminders(trained: TrainedModel, ready: DataFrame, invoices: DataFrame, once: DataFrame, reminders: DataFrame, customers: DataFrame, as_of: datetime) -> DataFrame:
+    """For each ready customer (customer_id, invoice_id) the reachable channel and day until the due date most likely to bring payment.
+
+    At most three channels and the days of the sending window are tried for each customer. Ties go to the earlier day.
+    """
+    now = known_at(ready.select(F.col("customer_id").alias("id"), "customer_id", "invoice_id", F.lit(as_of).alias("at")), invoices, once, reminders)
+    channels = F.array(*(F.when(F.array_contains(F.array(*flags), 1), c) for c, flags in CHANNELS.items()))
+    reachable = F.filter(channels, lambda c: c.isNotNull())
+    today = utc_date("at")
+    tries = (
+        now.where(F.col("due_date") >= today).join(customers.select("customer_id", reachable.alias("_channels")), "customer_id")
+        .withColumn("send_date", F.explode(F.sequence(today, "due_date"))).withColumn("channel", F.explode("_channels"))
+        .withColumn("days_to_due", F.datediff("due_date", "send_date"))
+    )
+    features = response_features(tries, customers).withColumns({f: F.col(f).cast("double") for f in trained.features})
+    scored = trained.model.transform(features).withColumn("p_paid", vector_to_array("probability")[1])
+    best = F.max_by(F.struct("invoice_id", "channel", "send_date", "p_paid"), F.struct("p_paid", F.col("days_to_due"), "channel"))
+    return scored.groupBy("customer_id").agg(best.alias("_b")).select("customer_id", "_b.*")
+
+
+def reminder_response_model(rows: DataFrame, table: str | None = None) -> tuple[DataFrame, TrainedModel]:
+    """Each reminder's probability that payment follows within a week, from reminder_response_rows."""
+    scored, trained = fit_score(rows, RESPONSE_FEATURES, "label", table, keys=("send_id", "customer_id"))
+    return scored.select("send_id", F.col("score").alias("p_paid"), (F.col("label") == 1).alias("label"), "in_holdout"), trained

@@ -9,7 +9,7 @@ Catalyst.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -566,6 +566,30 @@ def late_payment_model(spark: SparkSession, base_dir: str, work_dir: str | None
     return scored
 
 
+def reminder_response_model(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, as_of: datetime = datetime(2026, 3, 2, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Probability that each past reminder led to payment; the model, its hold-out AUC and a plan of the next reminders are saved."""
+    from paycadence.operators import models
+    from paycadence.session import run_dir
+
+    path = work_dir or run_dir(spark, "reminder_response_model")
+    L = Layers(spark, base_dir, as_of.date())
+    registry = C.latest_registry_row(L.customers_full)
+    L.behavior_full = _written(L.behavior_full, "behavior", f"{path}/behavior")
+    customers = _written(
+        L.behavior_full.select("customer_id", *models.BEHAVIOR_FEATURES).join(registry.select("customer_id", *models.REGISTRY_FEATURES), "customer_id", "full"), "customers", f"{path}/customers"
+    )
+    once = _written(L.postings_once, "postings", f"{path}/postings")
+    feeds = L.sources.sent_reminders()
+    rows = models.reminder_response_rows(feeds, L.raw_invoices, L.current_invoices, once, customers, as_of)
+    scored, trained = models.reminder_response_model(rows, table=f"{path}/rows")
+    _save_model(spark, trained, path)
+    ready = L.recommendations_full.where(F.col("automation_status") == "ready").select("customer_id", "invoice_id")
+    write_table(models.plan_reminders(trained, ready, L.raw_invoices, once, feeds, customers, as_of), f"{path}/plan")
+    return scored
+
+
 # --- streams --------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, base_dir: str, name: str, work_dir: str | None, source):
@@ -652,3 +676,14 @@ def stream_suppress_paid_reminders(spark: SparkSession, base_dir: str, work_dir:
         "customer_id", "invoice_id", "amount", "final_priority", "final_channel"
     )
     return S.suppress_paid_reminders(spark, src, run, ready)
+
+
+def stream_unanswered_reminders(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, source=None, as_of: datetime = datetime(2026, 3, 2, tzinfo=timezone.utc), wait_hours: int = 72
+) -> DataFrame:
+    """source names the feed of postings; reminders and notes stream in from the folder's tables."""
+    from paycadence.streaming import postings as S
+
+    src, run = _stream(spark, base_dir, "stream_unanswered_reminders", work_dir, source)
+    reminders, notes = S.StreamSource.table(base_dir, "sent_reminders"), S.StreamSource.table(base_dir, "payer_notes")
+    return S.unanswered_reminders(spark, reminders, src, notes, run, as_of, wait_hours)

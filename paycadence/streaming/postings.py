@@ -18,7 +18,8 @@ expire it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,27 +30,28 @@ from paycadence.functions.schema import schema as ddl
 from paycadence.operators import postings as PO
 from paycadence.session import run_dir
 from paycadence.sources.sinks import exists
-from paycadence.sources.tables import POSTINGS_SCHEMA, is_folder
+from paycadence.sources.tables import POSTINGS_SCHEMA, SCHEMAS, is_folder
 
 
 @dataclass
 class StreamSource:
-    """A folder where posting files land, and which of its files belong to the feed."""
+    """A folder where files of a feed (postings, if no schema is given) land, and which of its files belong to it."""
 
     folder: str
     pattern: str = "*.parquet"
     max_files_per_trigger: int | None = None
+    schema: T.StructType = field(default_factory=lambda: POSTINGS_SCHEMA)
 
     @classmethod
     def table(cls, base_dir: str, name: str = "payment_postings") -> StreamSource:
-        return cls(base_dir, f"{name}.parquet")
+        return cls(base_dir, f"{name}.parquet", schema=SCHEMAS[name])
 
     def read(self, spark: SparkSession) -> DataFrame:
         folder, pattern = self.folder, self.pattern
         # A table of several part files is a folder of the name that a single file would have
         if "*" not in pattern and is_folder(spark, f"{folder}/{pattern}"):
             folder, pattern = f"{folder}/{pattern}", "*.parquet"
-        reader = spark.readStream.schema(POSTINGS_SCHEMA).option("pathGlobFilter", pattern)
+        reader = spark.readStream.schema(self.schema).option("pathGlobFilter", pattern)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(folder)
@@ -487,3 +489,44 @@ def suppress_paid_reminders(spark: SparkSession, source: StreamSource, run: Stre
 
     _run(paid, run.sink(), run.checkpoint(), "update", writer=process)
     return queue()
+
+
+# --- reminders that nobody answered ----------------------------------------------------
+
+ANSWERS = ddl("invoice_id string, at timestamp")
+UNANSWERED = ddl("send_id bigint, customer_id bigint, invoice_id string, channel string, sent_at timestamp, escalate_at timestamp")
+
+
+def unanswered_reminders(
+    spark: SparkSession, reminders: StreamSource, postings: StreamSource, notes: StreamSource, run: StreamRun, as_of: datetime, wait_hours: int = 72
+) -> DataFrame:
+    """Reminders that neither a payment nor a note about the invoice followed within wait_hours, as known at as_of.
+
+    Each run takes in what is new in the three feeds, then appends the
+    unanswered reminders to the ``queue`` sink that it does not hold yet. An
+    answer may arrive long after it was given, even after its reminder went to
+    the queue. The returned table is therefore judged anew from all that has
+    arrived, and does not depend on the order of arrival.
+    """
+    paid = _once(spark, postings, run).where(F.col("amount") > 0).select("invoice_id", F.col("received_at").alias("at"))
+    written = notes.read(spark).select("invoice_id", F.col("written_at").alias("at"))
+    _run(paid.unionByName(written).where(F.col("invoice_id").isNotNull()), run.sink("answers"), run.checkpoint("answers"), "append")
+    escalate_at = F.timestamp_micros(F.unix_micros("sent_at") + wait_hours * PO.HOUR_MICROS)
+    sent = reminders.read(spark).where(F.col("invoice_id").isNotNull()).withColumn("escalate_at", escalate_at)
+    _run(sent.select(*UNANSWERED.fieldNames()), run.sink("reminders"), run.checkpoint("reminders"), "append")
+
+    answers = appended(spark, run.sink("answers"), ANSWERS).withColumnRenamed("invoice_id", "_invoice")
+    due = appended(spark, run.sink("reminders"), UNANSWERED).where(F.col("escalate_at") <= F.lit(as_of)).dropDuplicates(["send_id"])
+    in_time = (F.col("invoice_id") == F.col("_invoice")) & (F.col("at") > F.col("sent_at")) & (F.col("at") <= F.col("escalate_at"))
+    unanswered = due.join(answers, in_time, "left_anti")
+    queued = _sink_rows(spark, run.sink("queue"), UNANSWERED)
+    runs = queued.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+    unanswered.join(queued.select("send_id"), "send_id", "left_anti").select(*UNANSWERED.fieldNames()).write.mode("overwrite").parquet(
+        f"{run.sink('queue')}/batch_id={runs}"
+    )
+    return unanswered
+
+
+def queued_reminders(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Reminders sent to the escalation queue, each with the run that put it there."""
+    return _sink_rows(spark, run.sink("queue"), UNANSWERED)

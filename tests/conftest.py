@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from paycadence.session import configure
 
-TABLES = ["instalment_payments", "applicants", "open_invoices", "payment_postings", "sent_reminders"]
+TABLES = ["instalment_payments", "applicants", "open_invoices", "payment_postings", "sent_reminders", "payer_notes"]
 
 
 def data_root() -> str:

@@ -196,3 +196,31 @@ def test_settlement_with_a_refund_inside_an_hour(spark, scratch):
     once = PO.dedupe_postings(spark.createDataFrame(rows, POSTINGS_SCHEMA))
     r = PO.settled_invoices(inv, once).first()
     assert r.settled_at == t0 + dt.timedelta(minutes=20) and r.n_postings == 4 and r.paid_amount == 100.0
+
+
+def test_unanswered_reminders_queue_once_and_resume(spark, scratch):
+    from paycadence.session import run_dir
+    from paycadence.sources.tables import PAYER_NOTES_SCHEMA, POSTINGS_SCHEMA, SENT_REMINDERS_SCHEMA
+
+    t0, hour = dt.datetime(2026, 2, 10), dt.timedelta(hours=1)
+    run, folder = S.StreamRun(spark, scratch), run_dir(spark, "three-feeds")
+
+    def arrive(name, schema, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    def unanswered(as_of):
+        feeds = [S.StreamSource.table(folder, n) for n in ("sent_reminders", "payment_postings", "payer_notes")]
+        return sorted(r.send_id for r in S.unanswered_reminders(spark, *feeds, run, as_of).collect())
+
+    # Made up for this test: a and b get answers at the very ends of the time, c an early one, d a refund, e a late note
+    arrive("sent_reminders", SENT_REMINDERS_SCHEMA, [(i, 1, inv, "email", "low", t0) for i, inv in enumerate(("a", "b", "c", "d", "e", None))] + [(2, 1, "c", "email", "low", t0)])
+    paid = [("a", 5.0, 72 * hour), ("c", 5.0, 0 * hour), ("d", -5.0, hour)]
+    arrive("payment_postings", POSTINGS_SCHEMA, [(i, inv, 1, amount, "pix", t0, t0 + after, None) for i, (inv, amount, after) in enumerate(paid)])
+    arrive("payer_notes", PAYER_NOTES_SCHEMA, [(1, 1, "b", t0 + hour / 60, "?"), (2, 1, "e", t0 + 73 * hour, "?")])
+    assert unanswered(t0 + 71 * hour) == []
+    assert unanswered(t0 + 72 * hour) == [2, 3, 4]
+    # A note about c arrives late, and a new reminder comes in
+    arrive("payer_notes", PAYER_NOTES_SCHEMA, [(3, 1, "c", t0 + hour, "?")])
+    arrive("sent_reminders", SENT_REMINDERS_SCHEMA, [(9, 1, "z", "email", "low", t0)])
+    assert unanswered(t0 + 80 * hour) == [3, 4, 9]
+    assert sorted((r.send_id, r.batch_id) for r in S.queued_reminders(spark, run).collect()) == [(2, 0), (3, 0), (4, 0), (9, 1)]
