@@ -29,7 +29,10 @@ PIECE_END = b"."
 SEPARATORS = bytes.maketrans(b".,;:!?\n\v\f\r", PIECE_END * 10)
 HELD = 2_000_000  # places that a task holds at a time before it stores the largest block
 #: Settings that let Spark drop most rare phrases by a Bloom filter of at most 8 MB before it moves rows to join them
-RARE_FILTER = {"applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1GB", "expectedNumItems": "4000000", "numBits": "67108864"}
+RARE_FILTER = {
+    f"spark.sql.optimizer.runtime.bloomFilter.{name}": value
+    for name, value in {"applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1GB", "expectedNumItems": "4000000", "numBits": "67108864"}.items()
+}
 RELATION = "lang string, block long, starts array<int>, at int, phrase string, n long"
 
 
@@ -89,8 +92,6 @@ def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
     """
     rows = relation.where("phrase is not null").select("lang", "block", "at", "phrase", "n", F.xxhash64("lang", "phrase").alias("_group"))
     groups = rows.groupBy("_group").agg(F.sum("n").alias("_n")).where(F.col("_n") >= least)
-    for name, value in RARE_FILTER.items():
-        relation.sparkSession.conf.set(f"spark.sql.optimizer.runtime.bloomFilter.{name}", value)
     # Spark makes the Bloom filter from a stored table with a condition
     heavy = keep(groups, "frequent-groups").where(F.col("_n") >= least)
     return rows.join(heavy.select("_group"), "_group", "left_semi").drop("_group")
@@ -168,11 +169,16 @@ def mine_collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: i
     """
     relation = keep(word_occurrences(docs), "words")
     totals = relation.groupBy("lang").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
-    by_length = []
+    settings, by_length = docs.sparkSession.conf, []
+    before = {name: settings.get(name) for name in RARE_FILTER}
+    for name, value in RARE_FILTER.items():
+        settings.set(name, value)
     for length in range(1, longest + 1):
         relation = keep(extend(relation, frequent), f"phrases-{length}") if by_length else relation
         frequent = keep(frequent_phrases(relation, least), f"frequent-phrases-{length}")
         by_length.append(keep(count_phrases(frequent, least), f"phrase-counts-{length}"))
+    for name, value in before.items():
+        settings.set(name, value)
     counts = reduce(DataFrame.unionByName, by_length)
     candidates = counts.where(F.col("phrase").contains(" "))
     best = drop_covered(score_phrases(counts, candidates), candidates)
