@@ -41,8 +41,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2, 3 in turn."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source")
     rows, quotas = mixing.mix_sources(docs, F.array("source"))
-    # One row for each source; the operator bounds their number
-    targets = F.broadcast(spark.createDataFrame(quotas, "_source string, source_size long, target double"))
+    targets = quotas.withColumnRenamed("source", "_source")
     return rows.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
