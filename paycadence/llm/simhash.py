@@ -110,7 +110,8 @@ def fuzzy_keys(prints: np.ndarray) -> tuple[list[tuple], list[tuple]]:
 def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Pairs a < b of distinct fingerprints that differ in 1 to max_bits (3 at most) bits.
 
-    The join is on keys that single out a few fingerprints, and Spark splits a key that many share.
+    The join is on keys that single out a few fingerprints, and Spark splits a key that many share. Both sides are
+    shuffled: a fingerprint has dozens of keys, so a table small enough to be broadcast would give rows that are not.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the keys find fingerprints up to 3 bits apart")
@@ -126,7 +127,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     a = keyed.where("side = 0").select("key", F.col("fingerprint").alias("a"))
     b = keyed.where("side = 1").select("key", F.col("fingerprint").alias("b"))
     near = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return a.join(b, (a["key"] == b["key"]) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return a.join(b.hint("merge"), (a["key"] == b["key"]) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
@@ -141,7 +142,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
     classes = keep(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-classes")
     links = fingerprint_links(classes, max_bits)
     for side in ("a", "b"):
-        links = links.join(classes.select(F.col("fingerprint").alias(side), F.col("first").alias(f"{side}_id")), side)
+        links = links.join(classes.select(F.col("fingerprint").alias(side), F.col("first").alias(f"{side}_id")).hint("merge"), side)
     groups = connected(links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    owners = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return marked.join(owners, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    owners = classes.join(groups.withColumnRenamed("node", "first").hint("merge"), "first", "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
+    return marked.join(owners.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -95,6 +95,19 @@ def test_near_duplicate_groups(spark):
     assert {r.doc_id: r.component_id for r in rows} == groups_by_hand(prints)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """A session in which any table sent through the driver to all tasks is an error."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_links_do_not_pass_through_the_driver(spark, no_broadcasts):
+    prints = spark.createDataFrame([(i,) for i in (0, 7, 15, 2**40, 2**62 - 1)], "fingerprint long").distinct()
+    assert sorted(map(tuple, simhash.fingerprint_links(prints).collect())) == [(0, 7), (0, 2**40), (7, 15)]
+
+
 def test_keys_meet_for_every_pattern_of_three_bits():
     rng = np.random.default_rng(5)
     start = rng.integers(0, 2**63, 4, dtype=np.uint64)
