@@ -13,13 +13,13 @@ def connected(links: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps, which keep the components and shorten all paths until
     each node hangs on the smallest one. Rounds grow with the logarithm of the longest path. Each round
-    is written to the shared folder. Nulls and links of a node to itself say nothing and are ignored.
+    is written to the shared folder. Joins are shuffled, so no table of nodes passes through the driver. Nulls and links of a node to itself say nothing and are ignored.
     """
 
     def star(pairs: DataFrame, larger: bool) -> DataFrame:
         """Link each node's larger (or else its other) neighbours to the smallest node around it."""
         least = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        joined = pairs.join(least, "u")
+        joined = pairs.join(least.hint("merge"), "u")
         if larger:
             out = joined.where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
         else:

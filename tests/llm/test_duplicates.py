@@ -125,6 +125,11 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 1 for i in range(1, 40)}, 800: 800, 900: 800}
 
 
+def test_components_do_not_pass_through_the_driver(spark, no_broadcasts):
+    links = spark.createDataFrame([(3, 2), (2, 1), (9, 8)], "a long, b long")
+    assert sorted(map(tuple, graph.connected(links).collect())) == [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)]
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert lines.drop_repeated_lines(none).count() == 0
