@@ -5,12 +5,13 @@ version of the keys it touched into its own folder (``seq=<n>``), and the
 current table is the latest version per key. A ledger records which batches
 were applied, so a batch seen again is skipped and a stopped run resumes at
 the first batch not in the ledger. Only the keys a batch touches are read
-and rewritten.
+and rewritten. A batch may bring the rows of many files at once: it then has
+a name for each, so steps do not grow with the number of files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from paycadence.sources.sinks import exists
 from paycadence.sources.tables import read_source, table_path
 
 LEDGER_SCHEMA = "batch string, seq bigint"
+Batch = tuple[str | Sequence[str], DataFrame]  # one name, or one for each file it has rows of
 
 
 class ChangeLog:
@@ -55,7 +57,7 @@ class ChangeLog:
 
     def current(self, schema: T.StructType, only: DataFrame | None = None) -> DataFrame:
         """Latest version per key; with ``only``, just the keys it lists (filtered before the shuffle)."""
-        seqs = sorted(self.applied().values())
+        seqs = sorted(set(self.applied().values()))
         rows = self.versions(schema).where(F.col("seq").isin(seqs)) if seqs else self.versions(schema).limit(0)
         if only is not None:
             rows = rows.join(only, self.keys, "left_semi")
@@ -63,7 +65,22 @@ class ChangeLog:
         latest = F.max_by(F.struct(*others), F.col("seq"))
         return rows.groupBy(*self.keys).agg(latest.alias("_r")).select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
-    def write(self, df: DataFrame, batch: str, seq: int) -> None:
+    def pending(self, batches: Iterable[Batch]) -> Iterable[tuple[int, list[str], DataFrame]]:
+        """Number, names and rows of each batch not yet in the ledger."""
+        done = self.applied()
+        seq = max(done.values(), default=-1)
+        seen = set(done)
+        for names, rows in batches:
+            names = [names] if isinstance(names, str) else list(names)
+            if seen.issuperset(names):
+                continue
+            if not seen.isdisjoint(names):
+                raise ValueError(f"a batch holds rows applied before: {sorted(seen.intersection(names))[0]}")
+            seq += 1
+            yield seq, names, rows
+            seen.update(names)
+
+    def write(self, df: DataFrame, names: Sequence[str], seq: int) -> None:
         """Store the batch's versions, then record the batch.
 
         Versions count only once the ledger holds their seq, so a run stopped
@@ -71,7 +88,7 @@ class ChangeLog:
         same seq overwrites.
         """
         df.write.mode("overwrite").parquet(f"{self._data}/seq={seq}")
-        self.spark.createDataFrame([(batch, seq)], LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(name, seq) for name in names], LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{self._ledger}/seq={seq}"
         )
 
@@ -139,7 +156,7 @@ def behavior_from_partials(parts: DataFrame, policy: P.RiskPolicy = P.RISK) -> D
     return finish_behavior(agg, ["customer_id"], policy)
 
 
-def apply_payment_batches(spark: SparkSession, table_path: str, batches: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+def apply_payment_batches(spark: SparkSession, table_path: str, batches: Sequence[Batch]) -> DataFrame:
     """Merge batches of raw payment rows into the behavior table; returns the current table.
 
     For each batch not yet in the ledger: aggregate the batch per customer,
@@ -147,17 +164,11 @@ def apply_payment_batches(spark: SparkSession, table_path: str, batches: Sequenc
     partials as the batch's versions.
     """
     log = ChangeLog(spark, table_path, ["customer_id"])
-    done = log.applied()
-    seq = max(done.values(), default=-1)
-    for name, raw in batches:
-        if name in done:
-            continue
-        seq += 1
+    for seq, names, raw in log.pending(batches):
         new = behavior_partials(clean_payments_full(raw))
         stored = log.current(PARTIALS, only=new.select("customer_id"))
         merged = merge_partials(new.unionByName(stored))
-        log.write(merged, name, seq)
-        done[name] = seq
+        log.write(merged, names, seq)
     return behavior_from_partials(log.current(PARTIALS))
 
 
@@ -168,7 +179,7 @@ INVOICE_STATE = ddl(
 )
 
 
-def apply_invoice_batches(spark: SparkSession, table_path: str, batches: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+def apply_invoice_batches(spark: SparkSession, table_path: str, batches: Sequence[Batch]) -> DataFrame:
     """Upsert invoice change-feed batches into the current-invoices table.
 
     The stored row of an invoice is replaced only by a version with a later
@@ -176,12 +187,7 @@ def apply_invoice_batches(spark: SparkSession, table_path: str, batches: Sequenc
     The set of distinct update times is kept per invoice to count versions.
     """
     log = ChangeLog(spark, table_path, ["invoice_id"])
-    done = log.applied()
-    seq = max(done.values(), default=-1)
-    for name, feed in batches:
-        if name in done:
-            continue
-        seq += 1
+    for seq, names, feed in log.pending(batches):
         new = feed.select(
             "invoice_id", "customer_id", "due_date", "amount", "updated_at", F.array("updated_at").alias("versions")
         )
@@ -191,36 +197,50 @@ def apply_invoice_batches(spark: SparkSession, table_path: str, batches: Sequenc
             F.max_by(F.struct("customer_id", "due_date", "amount", "updated_at"), F.col("updated_at")).alias("_v"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
         ).select("invoice_id", "_v.customer_id", "_v.due_date", "_v.amount", "_v.updated_at", "versions")
-        log.write(merged, name, seq)
-        done[name] = seq
+        log.write(merged, names, seq)
     return log.current(INVOICE_STATE).select(
         "invoice_id", "customer_id", "due_date", "amount", "updated_at", F.size("versions").cast("bigint").alias("n_versions")
     )
 
 
-def file_batches(spark: SparkSession, base_dir: str, source: str, n: int) -> list[tuple[str, DataFrame]]:
-    """Batches of a source table named by the file that holds them, its size and its time; n from each file."""
+def source_files(spark: SparkSession, base_dir: str, source: str) -> dict[str, str]:
+    """Path of each file of a source table, by a name made of the file's own, its size and its time."""
     path = table_path(base_dir, source)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files = sorted((f.getModificationTime(), f.getPath().getName(), f.getLen(), f.getPath().toString()) for f in fs.listStatus(p) if f.getPath().getName()[0] not in "._")
+    return {f"{name}:{size}:{at}": file for at, name, size, file in files}
+
+
+def file_batches(spark: SparkSession, base_dir: str, source: str, n: int, table: str) -> list[Batch]:
+    """What the table at a path lacks of a source: at most n batches, each with its part of every file not applied yet."""
+    files, done = source_files(spark, base_dir, source), ChangeLog(spark, table, []).applied()
     schema = read_source(spark, base_dir, source).schema
-    return [b for at, name, size, file in files for b in split_batches(spark.read.schema(schema).parquet(file), n, f"{name}:{size}:{at}")]
+    out: list[Batch] = []
+    for i in range(n):
+        new = {part_name(name, i, n): file for name, file in files.items() if part_name(name, i, n) not in done}
+        if new:
+            out.append((list(new), split_batches(spark.read.schema(schema).parquet(*new.values()), n, "")[i][1]))
+    return out
 
 
-def history_of(spark: SparkSession, path: str, batches: Sequence[tuple[str, DataFrame]]) -> str:
-    """The table under path made of nothing but these batches, or a new one.
+def history_of(spark: SparkSession, path: str, base_dir: str, source: str, n: int) -> str:
+    """The table under path made of nothing but the source's present files in n parts, or a new one.
 
     New files thus extend a table's history. A file written anew, merged with others or gone starts it again, as the
     rows that it brought can no longer be told apart.
     """
-    names = {name for name, _ in batches}
+    names = {part_name(name, i, n) for name in source_files(spark, base_dir, source) for i in range(n)}
     tables = (f"{path}/history-{i}" for i in count())
-    return next(t for t in tables if ChangeLog(spark, t, ["customer_id"]).applied().keys() <= names)
+    return next(t for t in tables if ChangeLog(spark, t, []).applied().keys() <= names)
+
+
+def part_name(prefix: str, i: int, n: int) -> str:
+    return f"{prefix}-{i}-of-{n}"
 
 
 def split_batches(df: DataFrame, n: int, prefix: str) -> list[tuple[str, DataFrame]]:
     """Read a table as n disjoint batches by a hash of every column (equal rows share a batch)."""
     h = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
-    return [(f"{prefix}-{i}-of-{n}", df.where(h == i)) for i in range(n)]
+    return [(part_name(prefix, i, n), df.where(h == i)) for i in range(n)]

@@ -478,7 +478,7 @@ def _upsert_current_invoices(spark: SparkSession, base_dir: str, work_dir: str |
     from paycadence.session import run_dir
 
     path = work_dir or run_dir(spark, "current_invoices")
-    return apply_invoice_batches(spark, path, file_batches(spark, base_dir, "open_invoices", n_batches))
+    return apply_invoice_batches(spark, path, file_batches(spark, base_dir, "open_invoices", n_batches, path))
 
 
 def incremental_behavior_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None, n_batches: int = 3) -> DataFrame:
@@ -486,9 +486,8 @@ def incremental_behavior_upsert(spark: SparkSession, base_dir: str, work_dir: st
     from paycadence.plans.incremental import apply_payment_batches, file_batches, history_of
     from paycadence.session import run_dir
 
-    path = work_dir or run_dir(spark, "behavior_incremental")
-    batches = file_batches(spark, base_dir, "instalment_payments", n_batches)
-    out = apply_payment_batches(spark, history_of(spark, path, batches), batches)
+    path = history_of(spark, work_dir or run_dir(spark, "behavior_incremental"), base_dir, "instalment_payments", n_batches)
+    out = apply_payment_batches(spark, path, file_batches(spark, base_dir, "instalment_payments", n_batches, path))
     return out.select(
         "customer_id", "n_rows", "n_valid", "n_late", "late_pct", "avg_days_late", "max_days_late", "total_due",
         "total_paid", "payment_profile", "risk_level",

@@ -56,6 +56,21 @@ def test_upserts_take_in_new_files(spark, sf001, scratch):
     assert half < whole == raw.count()
 
 
+@pytest.mark.parametrize(
+    "job, source", [("incremental_behavior_upsert", "instalment_payments")]
+)
+def test_upserts_take_many_files_in_few_steps(spark, sf001, scratch, job, source):
+    raw, path = read_source(spark, sf001, source), table_path(scratch, source)
+    early, late = raw.randomSplit([0.5, 0.5], seed=1)
+    steps = []
+    for part in (early, late):
+        part.repartition(5).write.mode("append").parquet(path)
+        found = rows(getattr(queries, job)(spark, scratch, f"{scratch}/run"))
+        versions = f"{scratch}/run/{'history-0/' if source == 'instalment_payments' else ''}versions"
+        steps.append(spark.read.parquet(versions).select("seq").distinct().count())
+    assert steps == [3, 6] and found == rows(getattr(queries, job)(spark, sf001))
+
+
 def test_upserts_start_again_when_files_change(spark, sf001, scratch):
     raw = read_source(spark, sf001, "instalment_payments")
     path = table_path(scratch, "instalment_payments")
