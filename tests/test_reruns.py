@@ -57,7 +57,7 @@ def test_upserts_take_in_new_files(spark, sf001, scratch):
 
 
 @pytest.mark.parametrize(
-    "job, source", [("incremental_behavior_upsert", "instalment_payments")]
+    "job, source", [("incremental_behavior_upsert", "instalment_payments"), ("latest_invoice_versions", "open_invoices")]
 )
 def test_upserts_take_many_files_in_few_steps(spark, sf001, scratch, job, source):
     raw, path = read_source(spark, sf001, source), table_path(scratch, source)
