@@ -1,17 +1,18 @@
 """Mining collocations: phrases whose words stand together more often than their parts would suggest.
 
-Occurrences are kept as sorted relations. A relation lists, place by place, which phrase of a given length starts there;
-pieces of text are a place apart, so phrases never reach from one into the next. Occurrences of two frequent phrases at
-adjacent places merge into one of a phrase a word longer. Each length is counted over the whole corpus, and only
-occurrences of frequent phrases are extended further.
-
-A relation is stored in blocks of up to some million places in one language. Each block is a row that lists the phrases
-by number, and a row for each phrase in it with its number and count. Counting and filtering thus handle a phrase once
-for each block, never once for each occurrence, however common it is.
+Texts become blocks of up to some million places in one language, a place for each word and one for each end of a piece,
+so phrases never reach from one piece into the next. Length by length, every place is given the number of the frequent
+phrase that starts there. Two frequent phrases at adjacent places make a candidate a word longer. Each block sends the
+distinct candidates it holds, with their counts, to parts by a hash; a part adds up what all blocks have, numbers the
+candidates that are frequent in the whole corpus, and sends the numbers back.
+
+Candidates travel as pairs of numbers in arrays, so a phrase costs some bytes for each block, never a row, and is spelled
+out only once it is known to be frequent.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -28,16 +29,21 @@ from paycadence.llm.common import as_bytes, keep, rows_of
 PIECE_END = b"."
 SEPARATORS = bytes.maketrans(b".,;:!?\n\v\f\r", PIECE_END * 10)
 HELD = 2_000_000  # places that a task holds at a time before it stores the largest block
-#: Settings that let Spark drop most rare phrases by a Bloom filter of at most 8 MB before it moves rows to join them
-RARE_FILTER = {
-    f"spark.sql.optimizer.runtime.bloomFilter.{name}": value
-    for name, value in {"applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1GB", "expectedNumItems": "4000000", "numBits": "67108864"}.items()
-}
-RELATION = "lang string, block long, starts array<int>, at int, phrase string, n long"
+PART_BITS = 10  # candidates are counted in 1024 parts
+#: Multiplying by an odd number spreads pairs evenly over the parts, and can be undone
+SPREAD = 0x9E3779B97F4A7C15
+GATHER = pow(SPREAD, -1, 2**64)
+WORDS = "lang string, block long, places array<int>, part int, words string, n array<int>"
+PAIRS = "block long, part int, pairs array<long>, n array<int>"
+NUMBERS = "block long, part int, numbers array<int>, id int, lang string, word string, pair long, n long"
 
 
-def word_occurrences(docs: DataFrame) -> DataFrame:
-    """The relation of single words: A-Z lower-cased, split at blanks; pieces end at punctuation and line breaks."""
+def word_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of words, A-Z lower-cased and split at blanks; pieces end at punctuation and line breaks.
+
+    A block has a row with its places, each the index of a word or -1, and a row for each part with the block's words
+    there (one a line) and their counts. Indexes go through the parts in order.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number: dict[str, defaultdict] = {}
@@ -45,14 +51,29 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
         sizes: dict[str, int] = {}
         stored = TaskContext.get().partitionId() << 32
 
-        def store(lang: str) -> list[pa.RecordBatch]:
+        def store(lang: str) -> pa.RecordBatch:
             nonlocal stored
             stored += 1
-            # Number 0 is the end of a piece, and becomes -1: no phrase starts there
-            starts = np.concatenate(places.pop(lang)) - 1
-            words = pa.array(number.pop(lang), pa.binary())[1:].cast(pa.string())
             del sizes[lang]
-            return block_rows(lang, stored, starts, words, np.bincount(starts[starts >= 0], minlength=len(words)))
+            _, *words = number.pop(lang)  # the first is the end of a piece
+            parts = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % (1 << PART_BITS)
+            order = np.argsort(parts, kind="stable")
+            index = np.full(len(words) + 1, -1, np.int32)
+            index[order + 1] = np.arange(len(words))
+            at = index[np.concatenate(places.pop(lang))]
+            used, starts = np.unique(parts[order], return_index=True)
+            ends = [*starts[1:].tolist(), len(words)]
+            lines = [b"\n".join([words[i] for i in order[a:b].tolist()]) for a, b in zip(starts.tolist(), ends)]
+            rows = len(used) + 1
+            columns = {
+                "lang": pa.repeat(lang, rows),
+                "block": pa.repeat(pa.scalar(stored, pa.int64()), rows),
+                "places": pa.array([at, *[None] * len(used)], pa.list_(pa.int32())),
+                "part": pa.array([None, *used.tolist()], pa.int32()),
+                "words": pa.array([None, *lines], pa.binary()).cast(pa.string()),
+                "n": lists([0, 0, *ends], np.bincount(at[at >= 0], minlength=len(words)), pa.int32()),
+            }
+            return pa.record_batch(columns)
 
         for langs, texts in rows_of(batches, "lang", "text"):
             for lang, text in zip(langs.to_pylist(), as_bytes(texts)):
@@ -64,67 +85,107 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
                 places[lang].append(np.fromiter(map(number[lang].__getitem__, [*words, PIECE_END]), np.int32, len(words) + 1))
                 sizes[lang] += len(words) + 1
                 if sum(sizes.values()) > HELD:
-                    yield from store(max(sizes, key=sizes.get))
+                    yield store(max(sizes, key=sizes.get))
         for lang in list(sizes):
-            yield from store(lang)
+            yield store(lang)
+
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(run, WORDS)
+
+
+def lists(ends: list[int] | np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    """Consecutive lists of the values; ends: 0, then where each list ends."""
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
+
 
-    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(run, RELATION)
+def adjacent_pairs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of numbers at adjacent places, spread and sorted; each place's index among them or -1; their counts."""
+    both = (places[:-1] >= 0) & (places[1:] >= 0)
+    first, second = places[:-1][both].astype(np.uint64), places[1:][both].astype(np.uint64)
+    pairs, which, n = np.unique((first << np.uint64(32) | second) * np.uint64(SPREAD), return_inverse=True, return_counts=True)
+    index = np.full(len(places), -1, np.int32)
+    index[:-1][both] = which
+    return pairs, index, n
 
 
-def block_rows(lang: str, block: int, starts: np.ndarray, phrases: pa.Array, n: np.ndarray) -> list[pa.RecordBatch]:
-    places = pa.ListArray.from_arrays(pa.array([0, len(starts)], pa.int32()), pa.array(starts, pa.int32()))
-    columns = [[places, None, None, None], [None, pa.array(np.arange(len(n)), pa.int32()), phrases, pa.array(n, pa.int64())]]
-    out = []
-    for size, own in ((1, columns[0]), (len(n), columns[1])):
-        filled = [pa.nulls(size, type) if c is None else c for c, type in zip(own, TYPES)]
-        out.append(pa.record_batch([pa.repeat(lang, size), pa.repeat(pa.scalar(block, pa.int64()), size), *filled], NAMES))
-    return out
+def block_pairs(blocks: DataFrame) -> DataFrame:
+    """For each block and part, the distinct pairs of numbers at adjacent places, with their counts."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, column in rows_of(batches, "block", "places"):
+            for block, places in zip(names, column):
+                pairs, _, n = adjacent_pairs(places.values.to_numpy())
+                used, starts = np.unique((pairs >> np.uint64(64 - PART_BITS)).astype(np.int32), return_index=True)
+                ends = np.append(starts, len(pairs))
+                yield pa.record_batch([pa.repeat(block, len(used)), pa.array(used), lists(ends, pairs.view(np.int64), pa.int64()), lists(ends, n, pa.int32())], ["block", "part", "pairs", "n"])
 
-TYPES = pa.list_(pa.int32()), pa.int32(), pa.string(), pa.int64()
-NAMES = ["lang", "block", "starts", "at", "phrase", "n"]
+    return blocks.select("block", "places").mapInArrow(run, PAIRS)
 
 
-def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
-    """The rows of phrases (lang, block, at, phrase, n) that occur at least so often in the whole corpus.
+def number_frequent(found: DataFrame, least: int) -> DataFrame:
+    """Numbers of the words or pairs that occur at least so often in all blocks.
 
-    Groups are counted by a hash of the phrase, so a rare phrase that shares one may stay; count_phrases leaves it out.
+    found: rows of word_blocks or block_pairs. Each gives a row with the numbers of its words or pairs, -1 for rare ones.
+    A row more for each frequent one has its number as id, its count, and what it is.
+    """
+    spelled = "words" in found.columns
+
+    def run(rows: pa.Table) -> pa.Table:
+        part, blocks = rows["part"][0].as_py(), rows["block"].combine_chunks()
+        counts = rows["n"].combine_chunks()
+        n, ends = counts.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(counts)))
+        if spelled:
+            words = pc.split_pattern(rows["words"].combine_chunks(), "\n").flatten()
+            langs = rows["lang"].combine_chunks().take(pa.array(np.repeat(np.arange(len(blocks)), np.diff(ends))))
+            coded = pc.binary_join_element_wise(langs, words, "\n").dictionary_encode()
+            which, size = coded.indices.to_numpy(), len(coded.dictionary)
+            place = np.zeros(size, np.int64)
+            place[which] = np.arange(len(which))
+        else:
+            pairs, which = np.unique(rows["pairs"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+            size = len(pairs)
+        totals = np.zeros(size, np.int64)
+        np.add.at(totals, which, n)
+        often = np.flatnonzero(totals >= least)
+        ids = np.full(size, -1, np.int64)
+        ids[often] = (np.arange(len(often)) << PART_BITS) + part
+        back = pa.table({"block": blocks, "part": pa.repeat(pa.scalar(part, pa.int32()), len(blocks)), "numbers": lists(ends, ids[which], pa.int32())})
+        new = {"id": pa.array(ids[often], pa.int32()), "n": pa.array(totals[often])}
+        if spelled:
+            new |= {"lang": langs.take(pa.array(place[often])), "word": words.take(pa.array(place[often]))}
+        else:
+            new["pair"] = pa.array((pairs[often].view(np.uint64) * np.uint64(GATHER)).view(np.int64))
+        both = pa.concat_tables([back, pa.table(new)], promote_options="default")
+        return pa.table({name: both[name] if name in both.column_names else pa.nulls(len(both), kind) for name, kind in KINDS.items()})
+
+    return found.groupBy("part").applyInArrow(run, NUMBERS)
+
+
+KINDS = {"block": pa.int64(), "part": pa.int32(), "numbers": pa.list_(pa.int32()), "id": pa.int32(), "lang": pa.string(), "word": pa.string(), "pair": pa.int64(), "n": pa.int64()}
+
+
+def place_numbers(blocks: DataFrame, numbered: DataFrame, indexed: bool) -> DataFrame:
+    """The blocks with the number of the frequent phrase that starts at each place, or -1.
+
+    indexed: places hold indexes of words, as word_blocks has them; else numbers of phrases a word shorter.
     """
-    rows = relation.where("phrase is not null").select("lang", "block", "at", "phrase", "n", F.xxhash64("lang", "phrase").alias("_group"))
-    groups = rows.groupBy("_group").agg(F.sum("n").alias("_n")).where(F.col("_n") >= least)
-    # Spark makes the Bloom filter from a stored table with a condition
-    heavy = keep(groups, "frequent-groups").where(F.col("_n") >= least)
-    return rows.join(heavy.select("_group"), "_group", "left_semi").drop("_group")
-
-
-def count_phrases(frequent: DataFrame, least: int) -> DataFrame:
-    """lang, phrase and n of the phrases that occur at least so often."""
-    return frequent.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-
-
-def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The relation of phrases one word longer, made of frequent phrases at adjacent places."""
-
-    def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        if not (block.num_rows and known.num_rows):
-            return pa.Table.from_batches([], block_rows("", 0, np.zeros(0), pa.array([], pa.string()), np.zeros(0))[0].schema)
-        starts = block["starts"][0].values.to_numpy()
-        # Frequent phrases are numbered anew; place -1 reads the last number, that of no phrase
-        at, names = known["at"].to_numpy(), known["phrase"].combine_chunks()
-        number = np.full(max(starts.max(initial=0), at.max()) + 2, -1, np.int64)
-        number[at] = np.arange(len(at))
-        starts = number[starts]
-        joined = (starts[:-1] >= 0) & (starts[1:] >= 0)
-        pairs, which, n = np.unique(starts[:-1][joined] * len(at) + starts[1:][joined], return_inverse=True, return_counts=True)
-        longer = np.full(len(starts), -1, np.int32)
-        longer[:-1][joined] = which
-        first, second = (pa.array(x) for x in np.divmod(pairs, len(at)))
-        last = pc.replace_substring_regex(names, r"^.* ", "")
-        phrases = pc.binary_join_element_wise(names.take(first), last.take(second), " ")
-        return pa.Table.from_batches(block_rows(block["lang"][0].as_py(), block["block"][0].as_py(), longer, phrases, n))
-
-    known = frequent.select(F.col("block").alias("of"), "at", "phrase")
-    return relation.where("starts is not null").select("lang", "block", "starts").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(run, RELATION)
+
+    def run(own: pa.Table, found: pa.Table) -> pa.Table:
+        places = own["places"][0].values.to_numpy()
+        index = places if indexed else adjacent_pairs(places)[1]
+        # Index -1 reads the last number, that of no phrase
+        numbers = np.append(found.sort_by("part")["numbers"].combine_chunks().flatten().to_numpy(), np.int32(-1))
+        return pa.table({"block": own["block"], "places": lists([0, len(places)], numbers[index], pa.int32())})
+
+    back = numbered.where("numbers is not null").select(F.col("block").alias("of"), "part", "numbers")
+    return blocks.select("block", "places").groupBy("block").cogroup(back.groupBy("of")).applyInArrow(run, "block long, places array<int>")
+
+
+def spell_phrases(numbered: DataFrame, shorter: DataFrame) -> DataFrame:
+    """id, lang, phrase, last word and n of numbered pairs of phrases, which overlap in all but a word at each end."""
+    pairs = numbered.where("id is not null").select("id", "n", F.shiftright("pair", 32).cast("int").alias("first"), F.col("pair").bitwiseAND(2**32 - 1).cast("int").alias("second"))
+    pairs = pairs.join(shorter.select(F.col("id").alias("first"), "lang", "phrase"), "first")
+    pairs = pairs.join(shorter.select(F.col("id").alias("second"), "last"), "second")
+    return pairs.select("id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "n")
 
 
 def exact(column: str | Column) -> Column:
@@ -167,19 +228,18 @@ def mine_collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: i
     left out. a is the phrase's count, l and r those of its parts, n that of all words of the language. Ranks go by
     score, then a, then the phrase in byte order, so reruns agree. Repeated rows count each time; an empty table gives none.
     """
-    relation = keep(word_occurrences(docs), "words")
-    totals = relation.groupBy("lang").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
-    settings, by_length = docs.sparkSession.conf, []
-    before = {name: settings.get(name) for name in RARE_FILTER}
-    for name, value in RARE_FILTER.items():
-        settings.set(name, value)
+    found = keep(word_blocks(docs), "words")
+    blocks, found = found.where("places is not null"), found.where("part is not null")
+    totals = found.groupBy("lang").agg(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda total, n: total + n)).alias("n"))
+    by_length: list[DataFrame] = []
     for length in range(1, longest + 1):
-        relation = keep(extend(relation, frequent), f"phrases-{length}") if by_length else relation
-        frequent = keep(frequent_phrases(relation, least), f"frequent-phrases-{length}")
-        by_length.append(keep(count_phrases(frequent, least), f"phrase-counts-{length}"))
-    for name, value in before.items():
-        settings.set(name, value)
-    counts = reduce(DataFrame.unionByName, by_length)
+        if by_length:
+            blocks = keep(place_numbers(blocks, numbered, indexed=length == 2), f"phrases-{length - 1}")
+            found = block_pairs(blocks)
+        numbered = keep(number_frequent(found, least), f"numbers-{length}")
+        words = numbered.where("id is not null").select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n")
+        by_length.append(keep(spell_phrases(numbered, by_length[-1]) if by_length else words, f"phrase-counts-{length}"))
+    counts = reduce(DataFrame.unionByName, by_length).select("lang", "phrase", "n")
     candidates = counts.where(F.col("phrase").contains(" "))
     best = drop_covered(score_phrases(counts, candidates), candidates)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

@@ -46,3 +46,20 @@ def test_collocations_equal_brute_force(spark, monkeypatch, held):
 
 def test_no_documents_no_collocations(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_stored_rows_do_not_grow_with_the_phrases_of_a_block(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "HELD", 50)
+    monkeypatch.setattr(collocations, "PART_BITS", 2, raising=False)
+    stored, keep = {}, collocations.keep
+
+    def counted(df, name):
+        out = keep(df, name)
+        stored[name] = out.count()
+        return out
+
+    monkeypatch.setattr(collocations, "keep", counted)
+    docs = spark.createDataFrame([(" ".join(f"w{i}" for i in range(100)), "en")] * 60, "text string, lang string").repartition(2)
+    assert {r.a for r in collocations.mine_collocations(docs).collect()} == {60}
+    # 60 blocks of 100 words each have a row, and one for each of four parts; the 100 phrases of each length are listed once
+    assert max(stored.values()) <= 60 * 5 + 100
