@@ -21,6 +21,14 @@ def windows(length: int) -> list[tuple[int, int]]:
     return out
 
 
+def sum_rows(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the rows that belong to each of n places."""
+    width = rows.shape[1]
+    out = np.zeros(n * width, np.float32)
+    np.add.at(out, (at[:, None] * width + np.arange(width)).ravel(), rows.astype(np.float32).ravel())
+    return out.reshape(n, width)
+
+
 class AttentionModel:
     def __init__(self, subwords: int, experts: int, width: int = 12, seed: int = 0) -> None:
         rng = np.random.default_rng(seed)
@@ -34,79 +42,95 @@ class AttentionModel:
     def forward(self, x: np.ndarray) -> dict[str, np.ndarray]:
         """x: windows of word vectors (n, SPAN, width). weights: those of the experts for the word after each."""
         p = self.p
-        q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-        scores = q @ k.transpose(0, 2, 1)
-        scores *= x.shape[2] ** -0.5
-        scores += p["near"][self.distance] + self.later
-        scores -= scores.max(2, keepdims=True)
-        att = np.exp(scores, out=scores)
-        att /= att.sum(2, keepdims=True)
-        seen = att @ v
-        logits = seen @ p["out"] + x @ p["skip"] + p["bias"]
-        logits -= logits.max(2, keepdims=True)
-        weights = np.exp(logits)
-        weights /= weights.sum(2, keepdims=True)
-        return {"q": q, "k": k, "v": v, "att": att, "seen": seen, "weights": weights}
+        # Query and key act on word vectors as one matrix, and so do value and output
+        pair, read = p["query"] @ p["key"].T * np.float32(x.shape[2] ** -0.5), p["value"] @ p["out"]
+        flat = x.reshape(-1, x.shape[2])  # one large product is faster than one for each window
+        asked, told = (flat @ pair).reshape(x.shape), (flat @ read).reshape(*x.shape[:2], -1)
+        att = asked @ x.transpose(0, 2, 1)
+        att += p["near"][self.distance]
+        np.clip(att, -60, 60, out=att)  # what exp can hold; cheaper than to take off each row's highest
+        att += self.later
+        np.exp(att, out=att)
+        both = att @ np.concatenate([told, np.ones_like(told[..., :1])], 2)
+        norm = both[..., -1:]
+        seen = both[..., :-1] / norm
+        # Experts lead, as sums over a short last axis are slow
+        weights = np.ascontiguousarray(np.moveaxis(seen + (flat @ p["skip"] + p["bias"]).reshape(seen.shape), 2, 0))
+        weights -= weights.max(0)
+        np.exp(weights, out=weights)
+        weights /= weights.sum(0)
+        return {"pair": pair, "read": read, "asked": asked, "told": told, "att": att, "norm": norm, "seen": seen, "weights": np.moveaxis(weights, 0, 2)}
 
     def gradients(self, x: np.ndarray, likely: np.ndarray, real: np.ndarray) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
         """Mean log loss of the next words, and its gradients by parameter and by x.
 
         likely: each expert's probability of the next word, scaled per word; real: where there is a next word.
         """
-        p, f, scale = self.p, self.forward(x), x.shape[2] ** -0.5
-        joint = f["weights"] * likely
-        total = joint.sum(2, keepdims=True)
+        p, f, scale = self.p, self.forward(x), np.float32(x.shape[2] ** -0.5)
+        weights = np.moveaxis(f["weights"], 2, 0)
+        joint = weights * np.moveaxis(likely, 2, 0)
+        total = joint.sum(0)
         n = max(1, int(real.sum()))
-        d = (f["weights"] - joint / total) * (real[..., None] / n)
+        d = np.ascontiguousarray(np.moveaxis((weights - joint / total) * (real / np.float32(n)).astype(np.float32), 0, 2))
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        g = {"out": flat(f["seen"]).T @ flat(d), "skip": flat(x).T @ flat(d), "bias": flat(d).sum(0)}
-        d_seen = d @ p["out"].T
-        d_v = f["att"].transpose(0, 2, 1) @ d_seen
-        d_att = d_seen @ f["v"].transpose(0, 2, 1)
-        d_scores = f["att"] * (d_att - (d_att * f["att"]).sum(2, keepdims=True))
-        g["near"] = np.bincount(self.distance.ravel(), d_scores.sum(0).ravel(), SPAN).astype(np.float32)
-        d_q, d_k = d_scores @ f["k"] * scale, d_scores.transpose(0, 2, 1) @ f["q"] * scale
-        d_x = d @ p["skip"].T
-        for name, part in (("query", d_q), ("key", d_k), ("value", d_v)):
-            g[name] = flat(x).T @ flat(part)
-            d_x += part @ p[name].T
-        return float(-(np.log(total[..., 0]) * real).sum() / n), g, d_x
+        g = {"skip": flat(x).T @ flat(d), "bias": flat(d).sum(0)}
+        att = f["att"]
+        att /= f["norm"]
+        d_told = att.transpose(0, 2, 1) @ d
+        d_att = d @ f["told"].transpose(0, 2, 1)
+        d_att -= np.einsum("nsk,nsk->ns", d, f["seen"])[..., None]
+        d_att *= att
+        g["near"] = np.bincount(self.distance.ravel(), d_att.sum(0).ravel(), SPAN).astype(np.float32)
+        met = d_att @ x
+        d_pair, d_read = flat(x).T @ flat(met) * scale, flat(x).T @ flat(d_told)
+        g |= {"query": d_pair @ p["key"], "key": d_pair.T @ p["query"], "value": d_read @ p["out"].T, "out": p["value"].T @ d_read}
+        d_x = d_att.transpose(0, 2, 1) @ f["asked"]
+        d_x += (flat(met) @ f["pair"].T + flat(d_told) @ f["read"].T + flat(d) @ p["skip"].T).reshape(x.shape)
+        return float(-(np.log(total) * real).sum() / n), g, d_x
 
     def vectors(self, pieces: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Mean embedding of the subwords of each word; pieces holds those of all words in a row."""
-        return np.add.reduceat(self.p["embed"][pieces], np.cumsum(lengths) - lengths) / lengths[:, None].astype(np.float32)
+        return sum_rows(np.repeat(np.arange(len(lengths)), lengths), self.p["embed"][pieces], len(lengths)) / lengths[:, None].astype(np.float32)
 
-    def train(self, texts: list[np.ndarray], pieces: list[list[int]], likely: np.ndarray, steps: int = 300, batch: int = 64, rate: float = 0.02, seed: int = 1) -> None:
-        """Adam on random windows of texts (word numbers, with that of the text's end first and last).
+    def train(self, ids: np.ndarray, ends: np.ndarray, pieces: np.ndarray, lengths: np.ndarray, likely: np.ndarray, least: int = 1, batch: int = 256, rate: float = 0.02) -> None:
+        """Adam on all words of some texts: each is the next word once in a pass. Passes repeat until least steps are done.
 
-        pieces: each word's subwords; likely: each word's log probability by expert.
+        ids: word numbers of all texts, each text led by its end mark; ends: where each text ends in them.
+        pieces, lengths: subwords of all words in a row, and how many each has; likely: log probability by word and expert.
         """
-        rng = np.random.default_rng(seed)
-        sizes = np.array([len(t) - 1 for t in texts], float)
-        lengths = np.array([len(x) for x in pieces])
-        starts = np.cumsum(lengths) - lengths
-        flat = np.concatenate([np.array(x) for x in pieces])
+        rng, width = np.random.default_rng(len(ids)), self.p["embed"].shape[1]
+        begins = np.concatenate([[0], ends[:-1]])
+        parts = -(-(ends - begins - 1) // SPAN)
+        start = np.repeat(begins - SPAN * (np.cumsum(parts) - parts), parts) + SPAN * np.arange(parts.sum())
+        end = np.repeat(ends, parts)
+        first_piece = np.cumsum(lengths) - lengths
+        chance = np.exp(likely - likely.max(1, keepdims=True)).T.copy()
+        place = np.zeros(len(lengths), int)
+        used = np.zeros(len(lengths), bool)
         first = {n: np.zeros_like(a) for n, a in self.p.items()}
         second = {n: np.zeros_like(a) for n, a in self.p.items()}
-        for step in range(1, steps + 1):
-            ids, real = np.zeros((batch, SPAN + 1), int), np.zeros((batch, SPAN), bool)
-            for row, t in enumerate(rng.choice(len(texts), batch, p=sizes / sizes.sum())):
-                at = rng.integers(0, max(1, len(texts[t]) - SPAN))
-                part = texts[t][at : at + SPAN + 1]
-                ids[row, : len(part)], real[row, : len(part) - 1] = part, True
-            words, where = np.unique(ids[:, :-1], return_inverse=True)
-            own = np.concatenate([flat[starts[w] : starts[w] + lengths[w]] for w in words])
-            x = self.vectors(own, lengths[words])[where.reshape(batch, SPAN)]
-            log = likely[ids[:, 1:]]
-            _, g, d_x = self.gradients(x, np.exp(log - log.max(2, keepdims=True)), real)
-            by_word = np.zeros((len(words), x.shape[2]), np.float32)
-            np.add.at(by_word, where.ravel(), d_x.reshape(-1, x.shape[2]))
-            g["embed"] = np.zeros_like(self.p["embed"])
-            np.add.at(g["embed"], own, np.repeat(by_word / lengths[words][:, None], lengths[words], axis=0))
-            for n, a in g.items():
-                first[n] += 0.1 * (a - first[n])
-                second[n] += 0.01 * (a * a - second[n])
-                self.p[n] -= rate * (first[n] / (1 - 0.9**step)) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-8)
+        step = 0
+        while step < least or not step:
+            order = rng.permutation(len(start))
+            for i in range(0, len(order), batch):
+                step += 1
+                own = order[i : i + batch]
+                at = start[own, None] + np.arange(SPAN + 1)
+                real = at[:, 1:] < end[own, None]
+                near = ids[np.minimum(at, len(ids) - 1)]
+                used[near[:, :-1]] = True
+                words = np.flatnonzero(used)
+                place[words], used[words] = np.arange(len(words)), False
+                where, size = place[near[:, :-1]], lengths[words]
+                subwords = pieces[np.repeat(first_piece[words] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+                x = self.vectors(subwords, size)[where]
+                _, g, d_x = self.gradients(x, np.moveaxis(chance[:, near[:, 1:]], 0, 2), real)
+                by_word = sum_rows(where.ravel(), d_x.reshape(-1, width), len(words)) / size[:, None]
+                g["embed"] = sum_rows(subwords, np.repeat(by_word, size, axis=0), len(self.p["embed"]))
+                for n, a in g.items():
+                    first[n] += 0.1 * (a - first[n])
+                    second[n] += 0.01 * (a * a - second[n])
+                    self.p[n] -= (rate * (first[n] / (1 - 0.9**step)) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
 
     def score(self, x: np.ndarray, likely: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each word (0 for the leading end marks), and the experts' weights for it.
@@ -122,7 +146,7 @@ class AttentionModel:
             used = (at >= fresh[i : i + 256, None]) & (at < end[i : i + 256, None] - 1)
             weights = self.forward(x[np.minimum(at, len(x) - 1)])["weights"][used]
             shares[at[used] + 1] = weights
-            log = likely[at[used] + 1]
-            top = log.max(1)
-            out[at[used] + 1] = np.log((weights * np.exp(log - top[:, None])).sum(1)) + top
+            log = likely[at[used] + 1].T.copy()
+            top = log.max(0)
+            out[at[used] + 1] = np.log((weights.T * np.exp(log - top)).sum(0)) + top
         return out, shares

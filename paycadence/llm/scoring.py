@@ -8,7 +8,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +16,17 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paycadence.llm.attention import SPAN, AttentionModel
+from paycadence.llm.attention import AttentionModel
 from paycadence.llm.common import as_bytes, keep, rows_of
 
 END = b"\n"  # no word holds a line break
 KINDS = 6  # experts
 DISCOUNT = 0.75  # of a count, left to words seen less often
 FLUSH = 500_000  # words that a task counts before it passes them on
-EVERY = 1000  # words of a text for each window to learn from, besides the first
-TOGETHER = 20_000  # windows that a task learns from at a time
+BUCKETS = 2048  # that words fall into by a hash, to tell kinds of documents apart
+BLOCK = 200  # documents handled at a time
+TOGETHER = 1_000_000  # words that a task learns from at a time
+STEPS = 100  # of training in each task, at least
 PART = 4095  # parts of one in a packed weight
 
 
@@ -39,50 +41,95 @@ class Subwords:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.ranks, self.size, self.coder = {t: r for t, r in ranks.items() if r < size}, size + 1, None
+        self.opens = np.zeros(size, bool)
+        self.opens[[r for t, r in self.ranks.items() if t.startswith(b" ")]] = True
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"coder": None}
 
-    def __call__(self, word: bytes) -> list[int]:
-        if word == END:
-            return [self.size - 1]
-        self.coder = self.coder or tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
-        return self.coder.encode_ordinary(" " + word.decode())
-
-
-def find_kinds(texts: list[bytes], most_words: int = 3000, starts: int = 12, rounds: int = 15) -> dict[bytes, np.ndarray]:
-    """Log probabilities of frequent words in each kind of document: a mixture of word distributions, by EM."""
-    counts = [Counter(words_of(t)) for t in texts]
-    total: Counter = Counter()
-    for c in counts:
-        total.update(c)
-    index = {w: i for i, (w, _) in enumerate(sorted(total.items(), key=lambda x: (-x[1], x[0]))[:most_words])}
-    table = np.zeros((len(texts), len(index)), np.float32)
-    for row, c in enumerate(counts):
-        for w, n in c.items():
-            if w in index:
-                table[row, index[w]] = n
-    # Long documents count no more than usual ones, else a few of them make up kinds of their own
-    table *= np.minimum(1, 300 / table.sum(1).clip(1))[:, None]
-    general = table.sum(0) / table.sum()
-    rng, best, kinds = np.random.default_rng(0), -np.inf, np.zeros((KINDS, len(index)), np.float32)
-    for _ in range(starts):
-        share = np.zeros((len(texts), KINDS), np.float32)
-        share[rng.integers(0, len(texts), KINDS), np.arange(KINDS)] = 1
-        for _ in range(rounds):
-            weights = share.T @ table + 20 * general
-            now = np.log(weights / weights.sum(1, keepdims=True))
-            fit = table @ now.T
-            top = fit.max(1, keepdims=True)
-            share = np.exp(fit - top)
-            total = float((np.log(share.sum(1)) + top[:, 0]).sum())
-            share /= share.sum(1, keepdims=True)
-        if total > best:
-            best, kinds = total, now
-    return {w: kinds[:, i].astype(np.float32) for w, i in index.items()}
-
-
-def count_words(docs: DataFrame, kinds: dict[bytes, np.ndarray]) -> DataFrame:
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each word has."""
+        if not words:
+            return np.zeros(0, int), np.zeros(0, int)
+        self.coder = self.coder or tiktoken.Encoding("ranks", pat_str=" [^ ]+", mergeable_ranks=self.ranks, special_tokens={})
+        ids = np.array(self.coder.encode_ordinary(" " + b" ".join(words).decode()))
+        # No word holds a space, so only the first id of each begins with one
+        return ids, np.diff(np.flatnonzero(self.opens[ids]), append=len(ids))
+
+
+def number_words(texts: list[bytes], index: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Numbers of the words of all texts, each text led by its end mark, and where each text ends in them.
+
+    Words that the index lacks get the numbers after its own, in the order of the list returned.
+    """
+    flow: list[bytes] = []
+    ends = []
+    for text in texts:
+        flow.append(END)
+        flow += words_of(text)
+        ends.append(len(flow))
+    ids = np.fromiter(map(index.get, flow, repeat(-1)), np.int64, len(flow))
+    gone = np.flatnonzero(ids < 0)
+    rare: dict[bytes, int] = {}
+    ids[gone] = [len(index) + rare.setdefault(flow[i], len(rare)) for i in gone.tolist()]
+    return ids, np.array(ends), list(rare)
+
+
+def bucket_counts(lists: list[list[bytes]]) -> np.ndarray:
+    """How many words of each text fall into each bucket. Long texts count no more than usual ones."""
+    places = np.fromiter(map(zlib.crc32, chain.from_iterable(lists)), np.int64) % BUCKETS
+    places += np.repeat(np.arange(len(lists)) * BUCKETS, [len(w) for w in lists])
+    table = np.bincount(places, minlength=len(lists) * BUCKETS).reshape(-1, BUCKETS).astype(np.float32)
+    # Else a few long documents make up kinds of their own
+    table *= np.minimum(1, 300 / table.sum(1))[:, None]
+    return table
+
+
+def find_kinds(docs: DataFrame, rounds: int = 10) -> np.ndarray:
+    """Log probability of each bucket of words in each kind of document: a mixture over all texts, by EM."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (texts,) in rows_of(batches, "text"):
+            for i in range(0, len(texts), BLOCK):
+                table = bucket_counts([words_of(t) for t in as_bytes(texts[i : i + BLOCK])])
+                row, place = np.nonzero(table)
+                packed = [np.bincount(row).astype(np.uint16), place.astype(np.uint16), table[row, place].astype(np.float16)]
+                yield pa.record_batch([pa.array([a.tobytes()], pa.binary()) for a in packed], ["sizes", "places", "n"])
+
+    blocks = keep(docs.select("text").mapInArrow(count, "sizes binary, places binary, n binary"), "buckets")
+    # At first, kinds favour words at random, so that texts with the same words come together
+    kinds, before = np.random.default_rng(0).normal(size=(BUCKETS, KINDS)).astype(np.float32), -np.inf
+    for turn in range(rounds):
+
+        def run(batches: Iterator[pa.RecordBatch], kinds: np.ndarray = kinds) -> Iterator[pa.RecordBatch]:
+            weights, fits = np.zeros((BUCKETS, KINDS)), 0.0
+            for columns in rows_of(batches, "sizes", "places", "n"):
+                for sizes, places, n in zip(*(c.to_pylist() for c in columns)):
+                    sizes = np.frombuffer(sizes, np.uint16)
+                    table = np.zeros((len(sizes), BUCKETS), np.float32)
+                    table[np.repeat(np.arange(len(sizes)), sizes), np.frombuffer(places, np.uint16)] = np.frombuffer(n, np.float16)
+                    fit = table @ kinds
+                    top = fit.max(1, keepdims=True)
+                    share = np.exp(fit - top)
+                    fits += float((np.log(share.sum(1)) + top[:, 0]).sum())
+                    weights += table.T @ (share / share.sum(1, keepdims=True))
+            if weights.any():
+                yield pa.record_batch([pa.array(np.arange(weights.size + 1)), pa.array(np.append(weights.ravel(), fits))], ["at", "value"])
+
+        sums = blocks.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).orderBy("at").toArrow()["value"].to_numpy()
+        if not len(sums):
+            break
+        weights, fits = sums[:-1].reshape(BUCKETS, KINDS), sums[-1]
+        general = (weights.sum(1, keepdims=True) + 0.01) / (weights.sum() + 0.01 * BUCKETS)
+        weights = weights + 20 * general
+        kinds = np.log(weights / weights.sum(0)).astype(np.float32)
+        if turn > 1 and fits - before < 1e-4 * abs(fits):
+            break
+        before = fits
+    return kinds
+
+
+def count_words(docs: DataFrame, kinds: np.ndarray) -> DataFrame:
     """word, n, and by_kind (array): how often each word stands in the texts, also by the kind of document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,11 +142,10 @@ def count_words(docs: DataFrame, kinds: dict[bytes, np.ndarray]) -> DataFrame:
                 c.clear()
 
         for (texts,) in rows_of(batches, "text"):
-            for text in as_bytes(texts):
-                counts = Counter(words_of(text))
-                known = [(kinds[w], n) for w, n in counts.items() if w in kinds]
-                fit = np.array([n for _, n in known], np.float32) @ np.array([k for k, _ in known]) if known else np.zeros(KINDS)
-                found[int(fit.argmax())].update(counts)
+            for i in range(0, len(texts), BLOCK):
+                lists = [words_of(t) for t in as_bytes(texts[i : i + BLOCK])]
+                for words, kind in zip(lists, (bucket_counts(lists) @ kinds).argmax(1).tolist()):
+                    found[kind].update(words)
             if sum(map(len, found)) > FLUSH:
                 yield from flush()
         yield from flush()
@@ -109,6 +155,12 @@ def count_words(docs: DataFrame, kinds: dict[bytes, np.ndarray]) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("n").alias("n"), by_kind.alias("by_kind"))
 
 
+def subword_pairs(pieces: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """Places in a table of size by size of the subwords that follow each other; each word has its end around it."""
+    marked = np.append(np.insert(pieces, np.cumsum(lengths) - lengths, size - 1), size - 1)
+    return marked[:-1] * size + marked[1:]
+
+
 class Spelling:
     """Log probability, by kind of document, of words spelled in subwords.
 
@@ -130,33 +182,50 @@ class Spelling:
     def __reduce__(self) -> tuple:
         return Spelling, (self.size, self.places, self.seen, self.rest)
 
-    def __call__(self, words: list[list[int]]) -> np.ndarray:
+    def __call__(self, pieces: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """One row for each word, one column for each kind."""
-        marked = np.array([i for p in words for i in (self.size - 1, *p)] + [self.size - 1])
-        starts = np.cumsum([0, *(len(p) + 1 for p in words[:-1])])
-        steps = self.pairs.reshape(KINDS, -1)[:, marked[:-1] * self.size + marked[1:]]
-        return (np.add.reduceat(steps, starts, axis=1) + self.rest[:, None]).T
+        steps = self.pairs.reshape(KINDS, -1)[:, subword_pairs(pieces, lengths, self.size)]
+        return (np.add.reduceat(steps, np.cumsum(lengths + 1) - lengths - 1, axis=1) + self.rest[:, None]).T
+
+
+def count_spellings(counts: DataFrame, subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
+    """Places and numbers of the subwords that follow each other in the words of each kind, as Spelling takes them.
+
+    Spelling serves rare words, so a word's spelling counts once for each kind that has it.
+    """
+    size = subwords.size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(KINDS * size * size, np.int32)
+        for words, by_kind in rows_of(batches, "word", "by_kind"):
+            pieces, lengths = subwords(words.to_pylist())
+            pair = subword_pairs(pieces, lengths, size)
+            has = np.repeat(by_kind.flatten().to_numpy().reshape(-1, KINDS) > 0, lengths + 1, axis=0)
+            for kind in range(KINDS):
+                np.add.at(seen, kind * size * size + pair[has[:, kind]], 1)
+        places = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(places.astype(np.int32)), pa.array(seen[places].astype(np.int64))], ["place", "n"])
+
+    found = counts.where(F.col("word") != F.lit(END)).select("word", "by_kind").mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").cast("int").alias("n")).toArrow()
+    return found["place"].to_numpy(), found["n"].to_numpy()
 
 
 class Experts:
     """For each kind of document: words by their share, and those never seen spelled out in subwords."""
 
-    def __init__(self, subwords: Subwords, words: list[bytes], counts: np.ndarray, totals: np.ndarray, types: np.ndarray, distinct: int) -> None:
+    def __init__(self, subwords: Subwords, spellings: tuple[np.ndarray, np.ndarray], words: list[bytes], counts: np.ndarray, totals: np.ndarray, types: np.ndarray, distinct: int) -> None:
         self.subwords = subwords
-        size = subwords.size
-        pieces = [subwords(w) for w in words]
-        # Spelling serves rare words, so a word's spelling counts once for each kind that has it
-        rows = [(i, a * size + b) for i, p in enumerate(pieces) for a, b in zip([size - 1, *p], [*p, size - 1])]
-        at, pair = np.array(rows).T
-        places, seen = np.unique(np.concatenate([kind * size * size + pair[counts[at, kind] > 0] for kind in range(KINDS)]), return_counts=True)
         # Absolute discounting: what is taken off the counts of a kind goes to words by their overall share,
         # and what all words leave over, taken off twice, to words spelled out
         overall = np.maximum(counts.sum(1) - DISCOUNT, 0) / max(1, totals.sum())
         share = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * types * overall[:, None]) / np.maximum(totals, 1)
         left = DISCOUNT**2 * types * distinct / np.maximum(totals, 1) / max(1, totals.sum())
-        self.spell = Spelling(size, places.astype(np.int32), seen.astype(np.int32), np.log(np.where(totals > 0, np.clip(left, 0.001, 1), 1)))
+        self.spell = Spelling(subwords.size, *spellings, np.log(np.where(totals > 0, np.clip(left, 0.001, 1), 1)))
         self.likely = np.log(np.maximum(share, 1e-12)).astype(np.float32)
-        self.pieces = pieces
+        pieces, lengths = subwords(words[1:])
+        self.pieces, self.lengths = np.append(subwords.size - 1, pieces), np.append(1, lengths)  # the end mark leads
+        # What a kind gives to all words but these, seen or not
+        self.others = np.log(np.where(totals > 0, np.clip(1 - share.sum(0), 0.001, 1), 1e-12))
 
 
 def pack_weights(weights: np.ndarray) -> np.ndarray:
@@ -178,53 +247,45 @@ def word_shares(counts: DataFrame, totals: np.ndarray, types: np.ndarray) -> Dat
     return counts.select("word", "n", F.array(*own).alias("shares"))
 
 
-def learn_everywhere(docs: DataFrame, words: list[bytes], experts: Experts, model: AttentionModel, rounds: int = 2) -> None:
-    """Train the model on windows of all texts: each task on its own, from the same start, then the mean over tasks.
+def learn_weights(docs: DataFrame, total: int, words: list[bytes], experts: Experts, model: AttentionModel, rounds: int = 2) -> None:
+    """Train the model on every word of all texts (total words): each task on its own, then the mean over tasks.
 
-    Every text gives a window, and one more for each EVERY words, so steps grow with the corpus.
+    Each round takes its share of the texts and starts from the mean of the round before.
     """
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (texts,) in rows_of(batches, "text"):
-            out = []
-            for text in as_bytes(texts):
-                own, rng = [END, *words_of(text)], np.random.default_rng(zlib.crc32(text))
-                for at in rng.integers(0, max(1, len(own) - SPAN), 1 + len(own) // EVERY).tolist():
-                    out.append(b" ".join(own[at : at + SPAN + 1]))
-            yield pa.record_batch([pa.array(out, pa.binary())], ["window"])
-
-    windows = keep(docs.select("text").mapInArrow(draw, "window binary"), "windows")
     names, index = sorted(model.p), {w: i for i, w in enumerate(words)}
     spell, likely, subwords = experts.spell, experts.likely, experts.subwords
-
-    def learn(texts: list[list[bytes]], seed: int) -> None:
-        own: dict[bytes, int] = {}
-        numbered = [np.array([own.setdefault(w, len(own)) for w in t]) for t in texts]
-        pieces = [subwords(w) for w in own]
-        at = np.array([index.get(w, -1) for w in own])
-        log = likely[at]
-        if (at < 0).any():
-            log[at < 0] = spell([p for p, i in zip(pieces, at) if i < 0])
-        model.train(numbered, pieces, log, steps=-(-len(texts) // 64), rate=0.005, seed=seed)
+    others = experts.others - spell.rest  # most words outside the index have counts, so they are likelier than unseen ones
+    pieces, lengths = experts.pieces, experts.lengths
 
     for turn in range(rounds):
 
-        def run(batches: Iterator[pa.RecordBatch], seed: int = turn) -> Iterator[pa.RecordBatch]:
-            waiting, n = [], 0
-            for (column,) in rows_of(batches, "window"):
-                waiting += [w.split(b" ") for w in column.to_pylist()]
-                n += len(column)
-                if len(waiting) >= TOGETHER:
-                    learn(waiting, seed)
-                    waiting = []
+        def run(batches: Iterator[pa.RecordBatch], rate: float = 0.02 / 4**turn) -> Iterator[pa.RecordBatch]:
+            waiting, size, n = [], 0, 0
+
+            def learn() -> None:
+                ids, ends, rare = number_words(waiting, index)
+                more = subwords(rare)
+                log = np.vstack([likely, (spell(*more) + others).astype(np.float32)]) if rare else likely
+                model.train(ids, ends, np.append(pieces, more[0]), np.append(lengths, more[1]), log, STEPS if not n else 1, rate=rate)
+
+            for (column,) in rows_of(batches, "text"):
+                for text in as_bytes(column):
+                    waiting.append(text)
+                    size += len(text) // 6 + 1
+                    if size >= TOGETHER:
+                        learn()
+                        waiting, size, n = [], 0, n + size
             if waiting:
-                learn(waiting, seed)
+                learn()
+                n += size
             if n:
                 values = np.concatenate([model.p[name].ravel() for name in names]).astype(float)
                 yield pa.record_batch([pa.array(np.arange(len(values))), pa.array(values * n), pa.array(np.full(len(values), n))], ["at", "value", "n"])
 
+        # Few texts go to few tasks, as each must see enough of them
+        own = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn).select("text").coalesce(1 + total // TOGETHER)
         # One row for each parameter, whatever the number of tasks
-        mean = windows.mapInArrow(run, "at long, value double, n long").groupBy("at").agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("at").toArrow()["value"].to_numpy()
+        mean = own.mapInArrow(run, "at long, value double, n long").groupBy("at").agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("at").toArrow()["value"].to_numpy()
         start = 0
         for name in names if len(mean) else ():
             shape, size = model.p[name].shape, model.p[name].size
@@ -239,62 +300,47 @@ class TextScorer:
         self.index = {w: i for i, w in enumerate(words)}
         self.experts, self.model = experts, model
         self.likely, experts.likely = experts.likely, None
-        lengths = np.array([len(p) for p in experts.pieces])
-        self.vectors, experts.pieces = model.vectors(np.concatenate(experts.pieces), lengths), None
+        self.vectors, experts.pieces, experts.lengths = model.vectors(experts.pieces, experts.lengths), None, None
         self.floor = total + 0.5 * (distinct + 1)
         self.base = np.log10((counts + 0.5) / self.floor)
 
-    def score(self, texts: list[bytes]) -> tuple[list[int], np.ndarray, np.ndarray, pa.ListArray]:
+    def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
         """By text: tokens, baseline and model's log10 probability over frequent words, and the rare words.
 
         A rare word comes with its log10 probability if spelled out and the experts' weights for it, packed.
         """
-        rare: dict[bytes, int] = {}
-        frequent, n = self.index, len(self.index)
-        lists, ids = [words_of(t) for t in texts], []
-        for words in lists:
-            own = list(map(frequent.get, words, repeat(-1)))
-            for i, place in enumerate(own):
-                if place < 0:
-                    own[i] = n + rare.setdefault(words[i], len(rare))
-            ids += [frequent[END], *own]
+        n = len(self.index)
+        at, ends, rare = number_words(texts, self.index)
         likely, vectors, base = self.likely, self.vectors, self.base
         if rare:
-            pieces = [self.experts.subwords(w) for w in rare]
-            likely = np.vstack([likely, self.experts.spell(pieces).astype(np.float32)])
-            vectors = np.vstack([vectors, self.model.vectors(np.concatenate(pieces), np.array([len(p) for p in pieces]))])
+            more = self.experts.subwords(rare)
+            likely = np.vstack([likely, self.experts.spell(*more).astype(np.float32)])
+            vectors = np.vstack([vectors, self.model.vectors(*more)])
             base = np.concatenate([base, np.zeros(len(rare))])
-        at = np.array(ids)
-        ends = np.cumsum([len(w) + 1 for w in lists])
         begins = np.concatenate([[0], ends[:-1]])
         scores, weights = self.model.score(vectors[at], likely[at], ends)
         scores /= math.log(10)
         gone = np.flatnonzero(at >= n)
-        fields = [pa.array(list(rare), pa.binary()).take(pa.array(at[gone] - n)), pa.array(scores[gone].astype(np.float32)), pa.array(pack_weights(weights[gone]))]
+        fields = [pa.array(rare, pa.binary()).take(pa.array(at[gone] - n)), pa.array(scores[gone].astype(np.float32)), pa.array(pack_weights(weights[gone]))]
         found = pa.ListArray.from_arrays(pa.array(np.searchsorted(gone, [0, *ends]), pa.int32()), pa.StructArray.from_arrays(fields, ["word", "spelled", "weights"]))
         scores[gone] = 0
         known = base[at]
         known[begins] = 0
-        return [len(w) for w in lists], np.add.reduceat(known, begins), np.add.reduceat(scores, begins), found
+        return ends - begins - 1, np.add.reduceat(known, begins), np.add.reduceat(scores, begins), found
 
 
-def score_texts(docs: DataFrame, learn: Column, subword_file: str | None = None, subwords: int = 1024, max_words: int = 100_000, sample: int = 2000) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, subword_file: str | None = None, subwords: int = 1024, max_words: int = 100_000) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every document.
 
     Tokens are the words of a text, A-Z lower-cased, and its end. Documents for which learn holds are learned from:
-    all of them give the word counts behind base_score (log10, add one half) and the experts, and windows to train the
-    attention; sample of them, by the hash of their id, the kinds of documents and the attention's start. score is the
-    log10 probability of the same tokens by the attention model. The max_words most frequent words (of two occurrences
+    all their words give the counts behind base_score (log10, add one half), the kinds of documents, the experts with
+    their spelling, and the attention. score is the log10 probability of the same tokens by the attention model. The max_words most frequent words (of two occurrences
     or more) go to every task; the counts of the others are joined, for both scores. Null texts are empty: one token. Rows with equal doc_id are scored each.
     subword_file: byte-pair ranks in tiktoken's format, by default byte_bpe_50k.tiktoken in TOKENIZER_DIR.
     """
     coder = Subwords(subword_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), subwords)
-    learned = docs.where(learn).select("doc_id", "text")
-    share = min(1.0, sample / max(1, learned.select("doc_id").count()))
-    chosen = learned.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).orderBy("doc_id", "text")
-    texts = [(r.text or "").encode() for r in chosen.collect()] or [b""]
-    kinds = find_kinds(texts)
-    counts = keep(count_words(learned, kinds), "word-counts")
+    learned = docs.where(learn).select("text")
+    counts = keep(count_words(learned, find_kinds(learned)), "word-counts")
     sums = counts.agg(F.sum("n"), F.count("*"), *(F.sum(F.col("by_kind")[k]) for k in range(KINDS)), *(F.count_if(F.col("by_kind")[k] > 0) for k in range(KINDS))).first()
     total, distinct = sums[0] or 0, sums[1]
     totals, types = np.array([x or 0 for x in sums[2:]], float).reshape(2, KINDS)
@@ -303,23 +349,16 @@ def score_texts(docs: DataFrame, learn: Column, subword_file: str | None = None,
     words = [END, *top["word"].to_pylist()]
     by_kind = np.vstack([ends.by_kind if ends else [0] * KINDS, top["by_kind"].combine_chunks().flatten().to_numpy().reshape(-1, KINDS)]).astype(float)
     del top
-    experts = Experts(coder, words, by_kind, totals, types, distinct)
+    experts = Experts(coder, count_spellings(counts, coder), words, by_kind, totals, types, distinct)
     model = AttentionModel(coder.size, KINDS)
-    index = {w: i for i, w in enumerate(words)}
-    numbered = []
-    for text in texts:
-        numbered.append(np.array([index.setdefault(w, len(index)) for w in (END, *words_of(text))]))
-    rare = [coder(w) for w in list(index)[len(words) :]]
-    likely = np.vstack([experts.likely, experts.spell(rare)]) if rare else experts.likely
-    model.train(numbered, experts.pieces + rare, likely.astype(np.float32))
-    learn_everywhere(learned, words, experts, model)
+    learn_weights(learned, total, words, experts, model)
     scorer = TextScorer(words, by_kind.sum(1), experts, model, total, distinct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, column in rows_of(batches, "doc_id", "text"):
-            for i in range(0, len(ids), 200):
-                n, base, scores, rare = scorer.score(as_bytes(column[i : i + 200]))
-                yield pa.record_batch([ids[i : i + 200].cast(pa.int64()), pa.array(n, pa.int64()), pa.array(base), pa.array(scores), rare], ["doc_id", "n_tokens", "base", "score", "rare"])
+            for i in range(0, len(ids), BLOCK):
+                n, base, scores, rare = scorer.score(as_bytes(column[i : i + BLOCK]))
+                yield pa.record_batch([ids[i : i + BLOCK].cast(pa.int64()), pa.array(n, pa.int64()), pa.array(base), pa.array(scores), rare], ["doc_id", "n_tokens", "base", "score", "rare"])
 
     scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, base double, score double, rare array<struct<word: binary, spelled: float, weights: long>>")
     scored = keep(scored.withColumn("row", F.monotonically_increasing_id()), "scored")

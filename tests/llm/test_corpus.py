@@ -79,6 +79,33 @@ def test_scores_count_every_token_once(spark, max_words):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_words_seen_once_teach_spelling(spark):
+    rng = random.Random(6)
+    # Words made up for the test: each stands in one document only
+    texts = [prose(rng, 20) + " " + "".join(rng.choices("qx", k=9)) for _ in range(120)] + ["qxqxxqxqqx", "jkjkkjkjjk"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in scoring.score_texts(docs, F.col("doc_id") < 120, max_words=8).collect()}
+    assert rows[120].n_known == rows[121].n_known == 1
+    assert rows[120].score > rows[121].score + 2
+
+
+def test_a_pass_of_training_takes_every_word_once(monkeypatch):
+    seen, gradients = Counter(), AttentionModel.gradients
+
+    def count(self, x, likely, real):
+        seen.update(np.moveaxis(likely, 2, 0)[0][real].round(4).tolist())
+        return gradients(self, x, likely, real)
+
+    monkeypatch.setattr(AttentionModel, "gradients", count)
+    sizes = [1, 2, SPAN, SPAN + 1, SPAN + 2, 700]
+    words = sum(sizes)
+    # The first expert's probability tells the words apart
+    likely = np.log(np.stack([np.linspace(0.1, 0.9, words), np.ones(words)], 1)).astype(np.float32)
+    AttentionModel(10, 2, width=4).train(np.arange(words), np.cumsum(sizes), np.arange(words) % 10, np.ones(words, int), likely, batch=4)
+    leading = np.cumsum(sizes) - sizes
+    assert seen == Counter(np.exp(np.delete(likely[:, 0], leading)).round(4).tolist())
+
+
 def test_attention_sees_no_later_word_and_gradients_fit():
     rng = np.random.default_rng(1)
     model = AttentionModel(10, 3, width=4)
