@@ -22,11 +22,13 @@ def windows(length: int) -> list[tuple[int, int]]:
 
 
 def sum_rows(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """Sums of the rows that belong to each of n places."""
-    width = rows.shape[1]
-    out = np.zeros(n * width, np.float32)
-    np.add.at(out, (at[:, None] * width + np.arange(width)).ravel(), rows.astype(np.float32).ravel())
-    return out.reshape(n, width)
+    """Sums of the rows, of even width, that belong to each of n places."""
+    # Two numbers are added at once as the parts of a complex one
+    pairs = np.ascontiguousarray(rows, np.float32).view(np.complex64)
+    width = pairs.shape[1]
+    out = np.zeros(n * width, np.complex64)
+    np.add.at(out, (at[:, None] * width + np.arange(width)).ravel(), pairs.ravel())
+    return out.view(np.float32).reshape(n, 2 * width)
 
 
 class AttentionModel:
@@ -132,21 +134,23 @@ class AttentionModel:
                     second[n] += 0.01 * (a * a - second[n])
                     self.p[n] -= (rate * (first[n] / (1 - 0.9**step)) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
 
-    def score(self, x: np.ndarray, likely: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def score(self, ids: np.ndarray, ends: np.ndarray, vectors: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each word (0 for the leading end marks), and the experts' weights for it.
 
-        x: vectors of all words, each text led by its end mark; likely: log probabilities by expert of the same
-        words; ends: where each text ends in them."""
+        ids: word numbers of all texts, each text led by its end mark; ends: where each text ends in them.
+        vectors, likely: by word number, the words' vectors and log probabilities by expert."""
         begins = np.concatenate([[0], ends[:-1]])
         spans = [(b + s, b + s + f, e) for b, e in zip(begins.tolist(), ends.tolist()) for s, f in windows(e - b - 1)]
         start, fresh, end = np.array(spans).T
-        out, shares = np.zeros(len(x)), np.zeros((len(x), likely.shape[1]), np.float32)
+        out, shares = np.zeros(len(ids)), np.zeros((len(ids), likely.shape[1]), np.float32)
+        top = likely.max(1)
+        chance = np.exp(likely - top[:, None])
         for i in range(0, len(start), 256):
             at = start[i : i + 256, None] + np.arange(SPAN)
             used = (at >= fresh[i : i + 256, None]) & (at < end[i : i + 256, None] - 1)
-            weights = self.forward(x[np.minimum(at, len(x) - 1)])["weights"][used]
-            shares[at[used] + 1] = weights
-            log = likely[at[used] + 1].T.copy()
-            top = log.max(0)
-            out[at[used] + 1] = np.log((weights.T * np.exp(log - top)).sum(0)) + top
+            weights = self.forward(vectors[ids[np.minimum(at, len(ids) - 1)]])["weights"][used]
+            following = at[used] + 1
+            word = ids[following]
+            shares[following] = weights
+            out[following] = np.log((weights.T * chance[word].T.copy()).sum(0)) + top[word]
         return out, shares

@@ -6,32 +6,55 @@ import base64
 import math
 import os
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycadence.llm.attention import AttentionModel
-from paycadence.llm.common import as_bytes, keep, rows_of
+from paycadence.llm.common import keep, rows_of
 
 END = b"\n"  # no word holds a line break
 KINDS = 6  # experts
 DISCOUNT = 0.75  # of a count, left to words seen less often
-FLUSH = 500_000  # words that a task counts before it passes them on
+COUNTED = 4_000_000  # words that a task counts before it passes the counts on
 BUCKETS = 2048  # that words fall into by a hash, to tell kinds of documents apart
-BLOCK = 200  # documents handled at a time
-TOGETHER = 1_000_000  # words that a task learns from at a time
+BLOCK = 200  # documents in a table of buckets
+TOGETHER = 1_000_000  # words that a task learns from or scores at a time
 STEPS = 100  # of training in each task, at least
 PART = 4095  # parts of one in a packed weight
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return text.lower().split() + [END]
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all texts in a row, A-Z lower-cased, and how many each text has. A null text has none."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, counts = lists.flatten().cast(pa.binary()), pc.list_value_length(lists).to_numpy()
+    # Blanks at a text's start or end leave an empty word there
+    full = pc.binary_length(words).to_numpy() > 0
+    if full.all():
+        return words, counts
+    return words.filter(pa.array(full)), np.add.reduceat(full, np.cumsum(counts) - counts, dtype=int)
+
+
+def portions(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """The rows of all batches in portions of about so many words of text, each with its estimated number of words."""
+    waiting, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+            filled, start = size + np.cumsum(lengths // 6 + 1, dtype=int), 0
+            while start < len(filled) and filled[-1] >= words:
+                stop = int(np.searchsorted(filled, words)) + 1
+                size = int(filled[stop - 1])
+                yield pa.concat_batches([*waiting, batch[start:stop]]), size
+                filled, start, waiting = filled - size, stop, []
+            waiting, size = [*waiting, batch[start:]], int(filled[-1])
+    if size:
+        yield pa.concat_batches(waiting), size
 
 
 class Subwords:
@@ -47,51 +70,57 @@ class Subwords:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"coder": None}
 
-    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many each word has."""
-        if not words:
+        if not len(words):
             return np.zeros(0, int), np.zeros(0, int)
         self.coder = self.coder or tiktoken.Encoding("ranks", pat_str=" [^ ]+", mergeable_ranks=self.ranks, special_tokens={})
-        ids = np.array(self.coder.encode_ordinary(" " + b" ".join(words).decode()))
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b" ")[0].as_py()
+        ids = self.coder.encode_to_numpy(" " + joined.decode(), disallowed_special=()).astype(int)
         # No word holds a space, so only the first id of each begins with one
         return ids, np.diff(np.flatnonzero(self.opens[ids]), append=len(ids))
 
 
-def number_words(texts: list[bytes], index: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Numbers of the words of all texts, each text led by its end mark, and where each text ends in them.
+def number_words(texts: pa.Array, index: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Numbers of the words of all texts, each text between end marks, and where each text ends in them.
 
-    Words that the index lacks get the numbers after its own, in the order of the list returned.
+    A word's number is its place in the index, which the end mark leads. Words that the index lacks get the numbers
+    after its own, in the order of the array returned.
     """
-    flow: list[bytes] = []
-    ends = []
-    for text in texts:
-        flow.append(END)
-        flow += words_of(text)
-        ends.append(len(flow))
-    ids = np.fromiter(map(index.get, flow, repeat(-1)), np.int64, len(flow))
-    gone = np.flatnonzero(ids < 0)
-    rare: dict[bytes, int] = {}
-    ids[gone] = [len(index) + rare.setdefault(flow[i], len(rare)) for i in gone.tolist()]
-    return ids, np.array(ends), list(rare)
-
-
-def bucket_counts(lists: list[list[bytes]]) -> np.ndarray:
-    """How many words of each text fall into each bucket. Long texts count no more than usual ones."""
-    places = np.fromiter(map(zlib.crc32, chain.from_iterable(lists)), np.int64) % BUCKETS
-    places += np.repeat(np.arange(len(lists)) * BUCKETS, [len(w) for w in lists])
-    table = np.bincount(places, minlength=len(lists) * BUCKETS).reshape(-1, BUCKETS).astype(np.float32)
-    # Else a few long documents make up kinds of their own
-    table *= np.minimum(1, 300 / table.sum(1))[:, None]
-    return table
+    words, counts = split_words(texts)
+    # Words are numbered as they first occur, so those of the index keep their places
+    coded = pa.concat_arrays([index, words]).dictionary_encode()
+    ends = np.cumsum(counts + 2)
+    ids = np.zeros(ends[-1], int)
+    ids[np.arange(len(words)) + np.repeat(2 * np.arange(len(counts)) + 1, counts)] = coded.indices[len(index) :].to_numpy()
+    return ids, ends, coded.dictionary[len(index) :]
+
+
+def bucket_counts(coded: pa.DictionaryArray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """How many words of each text, with its end, fall into each bucket: a table for each BLOCK of texts.
+
+    coded: the words of all texts in a row; counts: how many each text has. Long texts count no more than usual ones.
+    """
+    words = coded.dictionary.to_numpy(zero_copy_only=False)
+    places = (np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % BUCKETS)[coded.indices.to_numpy()]
+    edges = np.append(0, np.cumsum(counts))
+    for i in range(0, len(counts), BLOCK):
+        own = counts[i : i + BLOCK]
+        at = places[edges[i] : edges[i + len(own)]] + np.repeat(np.arange(len(own)) * BUCKETS, own)
+        table = np.bincount(at, minlength=len(own) * BUCKETS).reshape(-1, BUCKETS).astype(np.float32)
+        table[:, zlib.crc32(END) % BUCKETS] += 1
+        # Else a few long documents make up kinds of their own
+        table *= np.minimum(1, 300 / table.sum(1))[:, None]
+        yield table
 
 
 def find_kinds(docs: DataFrame, rounds: int = 10) -> np.ndarray:
     """Log probability of each bucket of words in each kind of document: a mixture over all texts, by EM."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (texts,) in rows_of(batches, "text"):
-            for i in range(0, len(texts), BLOCK):
-                table = bucket_counts([words_of(t) for t in as_bytes(texts[i : i + BLOCK])])
+        for rows, _ in portions(batches, TOGETHER):
+            words, counts = split_words(rows["text"])
+            for table in bucket_counts(words.dictionary_encode(), counts):
                 row, place = np.nonzero(table)
                 packed = [np.bincount(row).astype(np.uint16), place.astype(np.uint16), table[row, place].astype(np.float16)]
                 yield pa.record_batch([pa.array([a.tobytes()], pa.binary()) for a in packed], ["sizes", "places", "n"])
@@ -133,22 +162,17 @@ def count_words(docs: DataFrame, kinds: np.ndarray) -> DataFrame:
     """word, n, and by_kind (array): how often each word stands in the texts, also by the kind of document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [Counter() for _ in range(KINDS)]
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for kind, c in enumerate(found):
-                if c:
-                    yield pa.record_batch([pa.array(list(c), pa.binary()), pa.array([kind] * len(c), pa.int32()), pa.array(list(c.values()), pa.int64())], ["word", "kind", "n"])
-                c.clear()
-
-        for (texts,) in rows_of(batches, "text"):
-            for i in range(0, len(texts), BLOCK):
-                lists = [words_of(t) for t in as_bytes(texts[i : i + BLOCK])]
-                for words, kind in zip(lists, (bucket_counts(lists) @ kinds).argmax(1).tolist()):
-                    found[kind].update(words)
-            if sum(map(len, found)) > FLUSH:
-                yield from flush()
-        yield from flush()
+        for rows, _ in portions(batches, COUNTED):
+            words, counts = split_words(rows["text"])
+            coded = words.dictionary_encode()
+            own = np.concatenate([(table @ kinds).argmax(1) for table in bucket_counts(coded, counts)])
+            # Each text has one end, which goes after all other words
+            distinct = pa.concat_arrays([coded.dictionary, pa.array([END], pa.binary())])
+            last = len(distinct) - 1
+            found = np.bincount(np.repeat(own, counts) * len(distinct) + coded.indices.to_numpy(), minlength=KINDS * len(distinct)).reshape(KINDS, -1)
+            found[:, last] = np.bincount(own, minlength=KINDS)
+            kind, word = np.nonzero(found)
+            yield pa.record_batch([distinct.take(pa.array(word)), pa.array(kind.astype(np.int32)), pa.array(found[kind, word])], ["word", "kind", "n"])
 
     rows = docs.select("text").mapInArrow(run, "word binary, kind int, n long")
     by_kind = F.array(*(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(KINDS)))
@@ -198,7 +222,7 @@ def count_spellings(counts: DataFrame, subwords: Subwords) -> tuple[np.ndarray,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(KINDS * size * size, np.int32)
         for words, by_kind in rows_of(batches, "word", "by_kind"):
-            pieces, lengths = subwords(words.to_pylist())
+            pieces, lengths = subwords(words)
             pair = subword_pairs(pieces, lengths, size)
             has = np.repeat(by_kind.flatten().to_numpy().reshape(-1, KINDS) > 0, lengths + 1, axis=0)
             for kind in range(KINDS):
@@ -213,7 +237,7 @@ def count_spellings(counts: DataFrame, subwords: Subwords) -> tuple[np.ndarray,
 class Experts:
     """For each kind of document: words by their share, and those never seen spelled out in subwords."""
 
-    def __init__(self, subwords: Subwords, spellings: tuple[np.ndarray, np.ndarray], words: list[bytes], counts: np.ndarray, totals: np.ndarray, types: np.ndarray, distinct: int) -> None:
+    def __init__(self, subwords: Subwords, spellings: tuple[np.ndarray, np.ndarray], words: pa.Array, counts: np.ndarray, totals: np.ndarray, types: np.ndarray, distinct: int) -> None:
         self.subwords = subwords
         # Absolute discounting: what is taken off the counts of a kind goes to words by their overall share,
         # and what all words leave over, taken off twice, to words spelled out
@@ -247,12 +271,12 @@ def word_shares(counts: DataFrame, totals: np.ndarray, types: np.ndarray) -> Dat
     return counts.select("word", "n", F.array(*own).alias("shares"))
 
 
-def learn_weights(docs: DataFrame, total: int, words: list[bytes], experts: Experts, model: AttentionModel, rounds: int = 2) -> None:
+def learn_weights(docs: DataFrame, total: int, words: pa.Array, experts: Experts, model: AttentionModel, rounds: int = 2) -> None:
     """Train the model on every word of all texts (total words): each task on its own, then the mean over tasks.
 
     Each round takes its share of the texts and starts from the mean of the round before.
     """
-    names, index = sorted(model.p), {w: i for i, w in enumerate(words)}
+    names = sorted(model.p)
     spell, likely, subwords = experts.spell, experts.likely, experts.subwords
     others = experts.others - spell.rest  # most words outside the index have counts, so they are likelier than unseen ones
     pieces, lengths = experts.pieces, experts.lengths
@@ -260,23 +284,12 @@ def learn_weights(docs: DataFrame, total: int, words: list[bytes], experts: Expe
     for turn in range(rounds):
 
         def run(batches: Iterator[pa.RecordBatch], rate: float = 0.02 / 4**turn) -> Iterator[pa.RecordBatch]:
-            waiting, size, n = [], 0, 0
-
-            def learn() -> None:
-                ids, ends, rare = number_words(waiting, index)
+            n = 0
+            for rows, size in portions(batches, TOGETHER):
+                ids, ends, rare = number_words(rows["text"], words)
                 more = subwords(rare)
-                log = np.vstack([likely, (spell(*more) + others).astype(np.float32)]) if rare else likely
-                model.train(ids, ends, np.append(pieces, more[0]), np.append(lengths, more[1]), log, STEPS if not n else 1, rate=rate)
-
-            for (column,) in rows_of(batches, "text"):
-                for text in as_bytes(column):
-                    waiting.append(text)
-                    size += len(text) // 6 + 1
-                    if size >= TOGETHER:
-                        learn()
-                        waiting, size, n = [], 0, n + size
-            if waiting:
-                learn()
+                log = np.vstack([likely, (spell(*more) + others).astype(np.float32)]) if len(rare) else likely
+                model.train(ids, ends, np.append(pieces, more[0]), np.append(lengths, more[1]), log, 1 if n else STEPS, rate=rate)
                 n += size
             if n:
                 values = np.concatenate([model.p[name].ravel() for name in names]).astype(float)
@@ -296,15 +309,15 @@ def learn_weights(docs: DataFrame, total: int, words: list[bytes], experts: Expe
 class TextScorer:
     """What tasks need to score texts: frequent words with counts, vectors and expert probabilities."""
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, experts: Experts, model: AttentionModel, total: int, distinct: int) -> None:
-        self.index = {w: i for i, w in enumerate(words)}
+    def __init__(self, words: pa.Array, counts: np.ndarray, experts: Experts, model: AttentionModel, total: int, distinct: int) -> None:
+        self.index = words
         self.experts, self.model = experts, model
         self.likely, experts.likely = experts.likely, None
         self.vectors, experts.pieces, experts.lengths = model.vectors(experts.pieces, experts.lengths), None, None
         self.floor = total + 0.5 * (distinct + 1)
         self.base = np.log10((counts + 0.5) / self.floor)
 
-    def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
         """By text: tokens, baseline and model's log10 probability over frequent words, and the rare words.
 
         A rare word comes with its log10 probability if spelled out and the experts' weights for it, packed.
@@ -312,16 +325,16 @@ class TextScorer:
         n = len(self.index)
         at, ends, rare = number_words(texts, self.index)
         likely, vectors, base = self.likely, self.vectors, self.base
-        if rare:
+        if len(rare):
             more = self.experts.subwords(rare)
             likely = np.vstack([likely, self.experts.spell(*more).astype(np.float32)])
             vectors = np.vstack([vectors, self.model.vectors(*more)])
             base = np.concatenate([base, np.zeros(len(rare))])
         begins = np.concatenate([[0], ends[:-1]])
-        scores, weights = self.model.score(vectors[at], likely[at], ends)
+        scores, weights = self.model.score(at, ends, vectors, likely)
         scores /= math.log(10)
         gone = np.flatnonzero(at >= n)
-        fields = [pa.array(rare, pa.binary()).take(pa.array(at[gone] - n)), pa.array(scores[gone].astype(np.float32)), pa.array(pack_weights(weights[gone]))]
+        fields = [rare.take(pa.array(at[gone] - n)), pa.array(scores[gone].astype(np.float32)), pa.array(pack_weights(weights[gone]))]
         found = pa.ListArray.from_arrays(pa.array(np.searchsorted(gone, [0, *ends]), pa.int32()), pa.StructArray.from_arrays(fields, ["word", "spelled", "weights"]))
         scores[gone] = 0
         known = base[at]
@@ -346,7 +359,7 @@ def score_texts(docs: DataFrame, learn: Column, subword_file: str | None = None,
     totals, types = np.array([x or 0 for x in sums[2:]], float).reshape(2, KINDS)
     top = counts.where((F.col("n") > 1) & (F.col("word") != F.lit(END))).orderBy(F.desc("n"), "word").limit(max_words).toArrow()
     ends = counts.where(F.col("word") == F.lit(END)).first()
-    words = [END, *top["word"].to_pylist()]
+    words = pa.concat_arrays([pa.array([END], pa.binary()), *top["word"].chunks])
     by_kind = np.vstack([ends.by_kind if ends else [0] * KINDS, top["by_kind"].combine_chunks().flatten().to_numpy().reshape(-1, KINDS)]).astype(float)
     del top
     experts = Experts(coder, count_spellings(counts, coder), words, by_kind, totals, types, distinct)
@@ -355,10 +368,9 @@ def score_texts(docs: DataFrame, learn: Column, subword_file: str | None = None,
     scorer = TextScorer(words, by_kind.sum(1), experts, model, total, distinct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, column in rows_of(batches, "doc_id", "text"):
-            for i in range(0, len(ids), BLOCK):
-                n, base, scores, rare = scorer.score(as_bytes(column[i : i + BLOCK]))
-                yield pa.record_batch([ids[i : i + BLOCK].cast(pa.int64()), pa.array(n, pa.int64()), pa.array(base), pa.array(scores), rare], ["doc_id", "n_tokens", "base", "score", "rare"])
+        for rows, _ in portions(batches, TOGETHER):
+            n, base, scores, rare = scorer.score(rows["text"])
+            yield pa.record_batch([rows["doc_id"].cast(pa.int64()), pa.array(n, pa.int64()), pa.array(base), pa.array(scores), rare], ["doc_id", "n_tokens", "base", "score", "rare"])
 
     scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, base double, score double, rare array<struct<word: binary, spelled: float, weights: long>>")
     scored = keep(scored.withColumn("row", F.monotonically_increasing_id()), "scored")

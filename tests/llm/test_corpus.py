@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,36 @@ def test_scores_count_every_token_once(spark, max_words):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_words_are_split_and_numbered():
+    # Made up to hold every kind of blank, and characters that only look like one
+    texts = [None, "", " \t", "The river\x0b\x0c the\r\n\nÉ \x1c\xa0 RIVER ", "stone"]
+    index = [b"\n", b"the", b"absent"]
+    ids, ends, rare = scoring.number_words(pa.array(texts), pa.array(index, pa.binary()))
+    words = index + rare.to_pylist()
+    assert len(set(words)) == len(words)
+    begins = [0, *ends[:-1].tolist()]
+    assert [[words[i] for i in ids[b:e]] for b, e in zip(begins, ends)] == [[b"\n", *(t or "").encode().lower().split(), b"\n"] for t in texts]
+
+
+def test_portions_hold_every_row_once():
+    texts = ["a" * 600, None, "b" * 60, "", "c" * 6000, *["d" * 30] * 50, "e" * 900]
+    rows = pa.table({"doc_id": range(len(texts)), "text": texts})
+    found = list(scoring.portions(iter(rows.to_batches(max_chunksize=7)), 100))
+    assert [x for part, _ in found for x in part["text"].to_pylist()] == texts
+    for part, size in found:
+        sizes = [len(t or "") // 6 + 1 for t in part["text"].to_pylist()]
+        assert sum(sizes) == size and sum(sizes[:-1]) < 100
+
+
+def test_each_word_is_hashed_once_however_often_it_stands(monkeypatch):
+    hashed, crc32 = Counter(), scoring.zlib.crc32
+    monkeypatch.setattr(scoring.zlib, "crc32", lambda word: hashed.update([word]) or crc32(word))
+    words, counts = scoring.split_words(pa.array(["light stone light " * 30, None, "stone " * 50]))
+    (table,) = scoring.bucket_counts(words.dictionary_encode(), counts)
+    assert table.sum(1).tolist() == [91, 1, 51]
+    assert hashed[b"light"] == hashed[b"stone"] == 1
+
+
 def test_words_seen_once_teach_spelling(spark):
     rng = random.Random(6)
     # Words made up for the test: each stands in one document only
